@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thermocast.functions.numeric import nan_to_null, whole_code
 from thermocast.operators.dedup import latest_per_key
 from thermocast.plans.hourly import READING_COLUMNS, hourly_clean, missing_counts, write_hourly_table
-from thermocast.session import use_utc
+from thermocast.session import configure
 from thermocast.sources.tables import ARCHIVE_VARIABLES, read_table
 
 
@@ -44,7 +44,7 @@ def archive_length_check(spark: SparkSession, data_dir: str, strict: bool = Fals
     With ``strict`` the returned plan fails at run time, naming the first violation, when any
     row exists.
     """
-    use_utc(spark)
+    configure(spark)
     out = length_violations_from(read_table(spark, data_dir, "archive_responses"))
     if strict:
         msg = F.format_string("archive response %d: %s has %d values, expected %d",
@@ -84,7 +84,7 @@ def archive_readings_from(responses: DataFrame) -> DataFrame:
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned hourly row per archive station and instant."""
-    use_utc(spark)
+    configure(spark)
     return archive_readings_from(read_table(spark, data_dir, "archive_responses"))
 
 
@@ -92,7 +92,7 @@ def run_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str) ->
     """Batch job: check, quarantine, explode and write archive readings as Parquet and CSV."""
     from thermocast.sources.files import write_local_csv
 
-    use_utc(spark)
+    configure(spark)
     responses = read_table(spark, input_dir, "archive_responses")
     length_violations_from(responses).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     readings = archive_readings_from(responses)
@@ -107,7 +107,7 @@ def run_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 def location_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive station: returned coordinates, zone, variables and covered time range."""
-    use_utc(spark)
+    configure(spark)
     r = read_table(spark, data_dir, "archive_responses")
     latest = F.max(F.struct("fetched_at", "response_id", "latitude", "longitude", "elevation",
                             "utc_offset_seconds", "timezone")).alias("l")
@@ -121,7 +121,7 @@ def location_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive station: responses, windows, covered, overlapping, kept and dropped hours."""
-    use_utc(spark)
+    configure(spark)
     r = read_table(spark, data_dir, "archive_responses")
     per = r.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
@@ -156,7 +156,7 @@ def combined_readings_from(archive: DataFrame, upload: DataFrame) -> DataFrame:
 
 def all_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and uploaded readings in one hourly table; the upload wins on a shared instant."""
-    use_utc(spark)
+    configure(spark)
     return combined_readings_from(archive_ingest(spark, data_dir), hourly_clean(spark, data_dir))
 
 

@@ -18,7 +18,7 @@ from thermocast.operators.rollup import day_spine
 from thermocast.operators.splits import time_holdout
 from thermocast.operators.windows import lag_columns, lead_column, prior_rolling_mean, prior_rolling_sum
 from thermocast.plans.hourly import hourly_clean, station_zones, with_local_day
-from thermocast.session import use_utc
+from thermocast.session import configure
 from thermocast.sources.tables import read_table
 
 DAILY_MEASURES = ["tavg_f", "tmax_f", "tmin_f", "rh_mean", "dew_mean", "wind_mean", "precip_sum"]
@@ -69,7 +69,7 @@ def daily_observations_from(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and local calendar day, empty days included."""
-    use_utc(spark)
+    configure(spark)
     return daily_observations_from(hourly_clean(spark, data_dir), station_zones(spark, data_dir))
 
 
@@ -256,7 +256,7 @@ def residual_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of hourly temperature per station and local month."""
-    use_utc(spark)
+    configure(spark)
     r = with_local_day(hourly_clean(spark, data_dir).select("series_id", "ts", "temperature_2m"),
                        station_zones(spark, data_dir))
     agg = r.groupBy("series_id", F.trunc("day", "month").alias("month_start")).agg(

@@ -15,7 +15,7 @@ from thermocast.functions.numeric import parse_code, parse_decimal
 from thermocast.functions.timefn import hours_in_local_day, local_day, parse_instant
 from thermocast.operators.dedup import latest_per_key
 from thermocast.operators.joins import bounded_broadcast
-from thermocast.session import use_utc
+from thermocast.session import configure
 from thermocast.sources.tables import CODE, MEASURES, read_table
 
 READING_COLUMNS = MEASURES + [CODE]
@@ -66,12 +66,12 @@ def hourly_clean_from(lines: DataFrame) -> DataFrame:
 
 def hourly_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, deduplicated, cleaned hourly readings: one row per station and instant."""
-    use_utc(spark)
+    configure(spark)
     return hourly_clean_from(read_table(spark, data_dir, "hourly_obs"))
 
 
 def hourly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    configure(spark)
     return quarantine_lines(parse_lines(read_table(spark, data_dir, "hourly_obs")))
 
 
@@ -94,7 +94,7 @@ def run_hourly_clean(spark: SparkSession, input_dir: str, output_dir: str) -> di
     Returns the missing-value counts of the winners before the drop, the written table and the
     quarantined lines, each read back from storage.
     """
-    use_utc(spark)
+    configure(spark)
     parsed = parse_lines(read_table(spark, input_dir, "hourly_obs"))
     readable = parsed.where(F.col("ts").isNotNull())
     winners = latest_per_key(readable, ["series_id", "ts"], ["ingested_at", "source_file"], READING_COLUMNS)
@@ -120,7 +120,7 @@ def with_local_day(readings: DataFrame, zones: DataFrame, ts: str = "ts", day: s
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and column, landed lines whose time or measure is missing or unparsable."""
-    use_utc(spark)
+    configure(spark)
     parsed = parse_lines(read_table(spark, data_dir, "hourly_obs"))
     cols = ["date"] + READING_COLUMNS
     checks = {"date": F.col("ts").isNull()}
@@ -134,7 +134,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station instants landed more than once, and whether later lines changed the values."""
-    use_utc(spark)
+    configure(spark)
     parsed = parse_lines(read_table(spark, data_dir, "hourly_obs")).where(F.col("ts").isNotNull())
     tup = F.to_json(F.struct(*[F.col(c) for c in READING_COLUMNS]))
     lines = parsed.select("series_id", "ts", "ingested_at", tup.alias("tuple"))
@@ -160,7 +160,7 @@ def hourly_gap_report(spark: SparkSession, data_dir: str, threshold_s: int = 360
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: readings, first and last instants and their local days."""
-    use_utc(spark)
+    configure(spark)
     readings = hourly_clean(spark, data_dir).select("series_id", "ts")
     agg = readings.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"),
                                             F.max("ts").alias("last_ts"))
@@ -172,7 +172,7 @@ def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: clock hours, hours with a reading, readings and landed lines."""
-    use_utc(spark)
+    configure(spark)
     zones = station_zones(spark, data_dir)
     lines = parse_lines(read_table(spark, data_dir, "hourly_obs"))
     readings = clean_readings(lines).select("series_id", "ts")

@@ -13,7 +13,7 @@ from thermocast.functions.numeric import normal_cdf
 from thermocast.operators.dedup import latest_per_key
 from thermocast.plans.daily import daily_observations, zone_bases
 from thermocast.plans.forecasts import hdd_cdd_surprise
-from thermocast.session import use_utc
+from thermocast.session import configure
 from thermocast.sources.tables import read_table
 
 BAND = ["series_id", "event_day", "measure", "band_low_f", "band_high_f"]
@@ -32,13 +32,13 @@ def next_day_returns_from(bars: DataFrame) -> DataFrame:
 
 def market_next_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's settle and its return to the next trading day, per market."""
-    use_utc(spark)
+    configure(spark)
     return next_day_returns_from(read_table(spark, data_dir, "market_bars"))
 
 
 def market_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone weather surprises, calendar terms and the lagged return next to the next-day label."""
-    use_utc(spark)
+    configure(spark)
     rets = market_next_day_returns(spark, data_dir)
     w = Window.partitionBy("market").orderBy("trade_day")
     rets = rets.withColumn("ret_lag1", F.lag("next_return").over(w)).where(F.col("next_return").isNotNull())
@@ -93,7 +93,7 @@ def band_probabilities_from(quotes: DataFrame, daily: DataFrame, lookback: int =
 
 def band_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each quoted band by a normal fitted to the station's last seven days."""
-    use_utc(spark)
+    configure(spark)
     return band_probabilities_from(read_table(spark, data_dir, "contract_quotes"), daily_observations(spark, data_dir))
 
 
@@ -108,7 +108,7 @@ def contract_outcomes_from(quotes: DataFrame, daily: DataFrame) -> DataFrame:
 
 def contract_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle every quoted band against the observed daily value."""
-    use_utc(spark)
+    configure(spark)
     return contract_outcomes_from(read_table(spark, data_dir, "contract_quotes"), daily_observations(spark, data_dir))
 
 
@@ -129,7 +129,7 @@ def quote_edges_from(quotes: DataFrame, probs: DataFrame) -> DataFrame:
 
 def quote_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-implied probability of every quote against the model probability, and the edge."""
-    use_utc(spark)
+    configure(spark)
     quotes = read_table(spark, data_dir, "contract_quotes")
     probs = band_probabilities_from(quotes, daily_observations(spark, data_dir))
     return quote_edges_from(quotes, probs)
@@ -137,7 +137,7 @@ def quote_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brier scores of model and market probabilities against settled band outcomes."""
-    use_utc(spark)
+    configure(spark)
     quotes = read_table(spark, data_dir, "contract_quotes")
     daily = daily_observations(spark, data_dir)
     edges = quote_edges_from(quotes, band_probabilities_from(quotes, daily))

@@ -9,13 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC.
-
-    All stored timestamps are UTC instants and local calendar fields are always derived with an
-    explicit zone, so the session zone must not leak into any result.
+def configure(spark: SparkSession) -> SparkSession:
+    """Session settings every job relies on.
+
+    * The session zone is UTC: stored timestamps are UTC instants and local calendar fields are
+      always derived with an explicit zone, so the session zone must not leak into any result.
+    * Constraint propagation is off: feature plans carry around a hundred derived columns, and
+      propagating not-null constraints through their aliases grows combinatorially in the
+      optimizer. Filters are written explicitly where they matter.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 
