@@ -154,3 +154,52 @@ def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy("measure", "source").agg(
         F.count(F.lit(1)).alias("n"), F.avg(d * d).alias("brier"), F.avg("p").alias("mean_p"),
         F.avg(F.col("outcome").cast("double")).alias("base_rate"))
+
+
+MARKET_FEATURES = ["dow", "month", "hdd_surprise", "cdd_surprise", "ret_lag1"]
+
+
+def market_return_model_from(table: DataFrame, settings=None, k: int = 5) -> DataFrame:
+    """Walk-forward boosted trees from weather surprises and calendar terms to next-day returns.
+
+    Distinct trade days form ``k`` contiguous blocks; fold i trains on blocks 1..i and predicts
+    block i+1, so the last block is the final holdout and no prediction sees its own future.
+    Missing surprises and the first lagged return count as no signal (0.0).
+    """
+    from thermocast.operators.boosting import MARKET, numeric_pipeline, prepare
+    from thermocast.operators.splits import day_blocks
+
+    settings = settings or MARKET
+    spark = table.sparkSession
+    prepare(spark)
+    rows = table.na.fill(0.0, subset=["hdd_surprise", "cdd_surprise", "ret_lag1"])
+    blocks = F.broadcast(day_blocks(rows.select(F.col("trade_day").alias("day")), k))
+    rows = rows.join(blocks.withColumnRenamed("day", "trade_day"), "trade_day", "inner").persist()
+    out = None
+    for i in range(1, k):
+        train = rows.where(F.col("block") <= i)
+        test = rows.where(F.col("block") == i + 1)
+        if train.isEmpty() or test.isEmpty():
+            continue
+        model = numeric_pipeline(MARKET_FEATURES, "label_return", settings).fit(train)
+        part = model.transform(test).select(
+            "market", "trade_day", F.lit(i).alias("fold"), "prediction", "label_return",
+            (F.signum("prediction") * F.signum("label_return") > 0).alias("direction_hit"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "market string, trade_day date, fold int, prediction double, "
+                                         "label_return double, direction_hit boolean")
+    return out
+
+
+def market_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward predictions of next-day market returns from zone weather surprises."""
+    return market_return_model_from(market_feature_table(spark, data_dir))
+
+
+def fold_report(predictions: DataFrame) -> DataFrame:
+    """MAE and directional accuracy per walk-forward fold."""
+    return predictions.groupBy("fold").agg(
+        F.avg(F.abs(F.col("prediction") - F.col("label_return"))).alias("mae"),
+        F.avg(F.col("direction_hit").cast("double")).alias("directional_accuracy"),
+        F.count(F.lit(1)).alias("n_rows"))
