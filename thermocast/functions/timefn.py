@@ -29,11 +29,13 @@ def parse_instant(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` with an optional ``+HH:MM`` offset into an instant.
 
     Text without an offset is read as UTC. Anything else (null, empty, words, impossible dates)
-    gives NULL rather than an error, so callers can quarantine it.
+    gives NULL rather than an error, so callers can quarantine it. The regular expressions admit
+    only the two accepted shapes; Spark's own string-to-timestamp cast then does the parsing,
+    which is several times cheaper than a pattern-driven parser.
     """
     c = _col(c)
     text = F.when(c.rlike(OFFSET_TEXT), c).when(c.rlike(PLAIN_TEXT), F.concat(c, F.lit("+00:00")))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    return text.try_cast("timestamp")
 
 
 def from_epoch(c) -> Column:
