@@ -194,3 +194,17 @@ def test_chunked_windows_equal_single_partition_window(spark):
     for k in a:
         for x, y in zip(a[k], b[k]):
             assert (x is None and y is None) or x == pytest.approx(y)
+
+
+def test_frame_helpers(spark):
+    from thermocast.operators.frames import infer_features, one_hot, preview, resolve_time_column
+
+    df = spark.createDataFrame([("2024-01-01 00:00:00", 1.0, "3", True)], "time string, x double, code string, b boolean")
+    assert resolve_time_column(df).columns[0] == "date"
+    other = spark.createDataFrame([("t", 1)], "stamp string, y int")
+    assert resolve_time_column(other).columns == ["date", "y"]
+    assert infer_features(df, ["x"]) == ["b"]
+    codes = spark.createDataFrame([("0",), ("10",), ("99",)], "c string")
+    out = one_hot(codes, "c", ["0", "10", "3"]).collect()
+    assert [tuple(r) for r in out] == [(1, 0, 0), (0, 1, 0), (0, 0, 0)]
+    assert [r.c for r in preview(codes, ["c"], 2).collect()] == ["0", "10"]
