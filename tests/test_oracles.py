@@ -17,6 +17,15 @@ CASES = [
     ("forecast_verification", forecasts.forecast_verification, ["model", "lead_days", "measure"]),
     ("market_next_day_returns", markets.market_next_day_returns, ["market", "trade_day"]),
     ("archive_length_check", archive.archive_length_check, ["response_id", "variable"]),
+    ("daily_feature_matrix", daily.daily_feature_matrix, ["series_id", "day"]),
+    ("daily_time_holdout", daily.daily_time_holdout, ["series_id", "day"]),
+    ("forecast_ensemble_mean", forecasts.forecast_ensemble_mean, ["series_id", "valid_day", "lead_days"]),
+    ("forecast_run_deltas", forecasts.forecast_run_deltas, ["series_id", "model", "valid_day", "lead_days"]),
+    ("forecast_asof_alignment", forecasts.forecast_asof_alignment, ["series_id", "model", "valid_day"]),
+    ("contract_outcomes", markets.contract_outcomes,
+     ["series_id", "event_day", "measure", "band_low_f", "band_high_f"]),
+    ("climatology_anomaly", daily.climatology_anomaly, ["series_id", "day"]),
+    ("zone_weather_index", daily.zone_weather_index, ["zone_id", "day"]),
 ]
 
 

@@ -29,11 +29,22 @@ def _strip(sql: str) -> str:
 CLEAN = _strip(_text("cleaned_hourly_readings.sql"))
 DAILY = _with(_strip(_text("daily_station_observations.sql")), clean=CLEAN)
 
+FEATURES = _with(_strip(_text("daily_features_and_labels.sql")), daily=DAILY)
+DEGREE_DAYS = _with(_strip(_text("station_degree_days.sql")), daily=DAILY)
+
 ORACLES = {
     "hourly_clean": CLEAN,
     "daily_observations": DAILY,
     "persistence_slice": _with(_strip(_text("persistence_errors.sql")), daily=DAILY),
-    "degree_days": _with(_strip(_text("station_degree_days.sql")), daily=DAILY),
+    "degree_days": DEGREE_DAYS,
+    "daily_feature_matrix": FEATURES,
+    "daily_time_holdout": _with(_strip(_text("daily_holdout_roles.sql")), features=FEATURES),
+    "forecast_ensemble_mean": _strip(_text("model_ensemble_means.sql")),
+    "forecast_run_deltas": _strip(_text("run_to_run_changes.sql")),
+    "forecast_asof_alignment": _with(_strip(_text("forecasts_known_in_time.sql")), daily=DAILY),
+    "contract_outcomes": _with(_strip(_text("band_settlements.sql")), daily=DAILY),
+    "climatology_anomaly": _with(_strip(_text("day_of_year_departures.sql")), daily=DAILY),
+    "zone_weather_index": _with(_strip(_text("zone_degree_day_index.sql")), dd=DEGREE_DAYS),
     "climatology_normals": _with(_strip(_text("day_of_year_normals.sql")), daily=DAILY),
     "series_extent": _with(_strip(_text("station_reading_extent.sql")), clean=CLEAN),
     "forecast_verification": _with(_strip(_text("forecast_error_summary.sql")), daily=DAILY),
