@@ -27,9 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, models and stream checkpoints below it. When the setting is
-    missing and the master is local (a laptop or a test), a private folder is created and
-    registered; on a cluster a missing setting is an error, because executor-local folders do not
-    survive the loss of an executor.
+    missing and the master is local (a laptop or a test), a per-user folder in the system
+    temporary directory is registered; on a cluster a missing setting is an error, because
+    executor-local folders do not survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -39,7 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    root = tempfile.mkdtemp(prefix="thermocast-ckpt-")
+    # Local runs share one folder per user, so stored models survive between sessions.
+    root = os.path.join(tempfile.gettempdir(), f"thermocast-checkpoints-{os.getuid()}")
+    os.makedirs(root, exist_ok=True)
     sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
