@@ -193,3 +193,46 @@ def test_csv_export_reads_back(spark, sf0001):
     out = exports.hourly_csv_export(spark, sf0001)
     assert out.count() == hourly.hourly_clean(spark, sf0001).join(
         hourly.station_zones(spark, sf0001), "series_id").count()
+
+
+def test_hourly_features_equal_exact_frames(spark):
+    """Chunked running-sum features equal plain per-series sliding frames, nulls included."""
+    from pyspark.sql import Window
+
+    from thermocast.operators.windows import rolling_mean, rolling_std
+    from thermocast.plans.hourly_features import LAGS, ROLLS
+    from thermocast.sources.tables import MEASURES
+
+    configure(spark)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(260):
+        t = 40.0 + (i * 7) % 23 + 0.1 * i
+        rh = None if i % 37 == 5 else 50.0 + (i * 3) % 41
+        rows.append(("hot", base + dt.timedelta(minutes=13 * i), t, rh, 30.0 + i % 5, 0.0, 4.0 + i % 3, t - 1, 3))
+    for i in range(80):
+        rows.append(("cold", base + dt.timedelta(hours=i), 60.0 - i % 9, 70.0, 40.0, 0.01 * (i % 4), 6.0, 59.0, 2))
+    readings = spark.createDataFrame(rows, _readings(spark, 1).schema)
+    zones = _zones(spark, ("hot", "cold"))
+    got = hourly_features_from(readings, zones, chunk_rows=45, require_label=False)
+    w = Window.partitionBy("series_id").orderBy("ts")
+    exp_cols = {}
+    for m in MEASURES:
+        for n in LAGS:
+            exp_cols[f"{m}_lag{n}"] = F.lag(m, n).over(w)
+        for n in ROLLS:
+            exp_cols[f"{m}_roll{n}"] = rolling_mean(w, m, n)
+            exp_cols[f"{m}_std{n}"] = rolling_std(w, m, n)
+    exp = readings.select("series_id", "ts", *[v.alias(k) for k, v in exp_cols.items()])
+    want = {(r.series_id, r.ts): r for r in exp.collect()}
+    names = list(exp_cols)
+    n_checked = 0
+    for r in got.collect():
+        e = want[(r.series_id, r.ts)]
+        for c in names:
+            a, b = r[c], e[c]
+            assert (a is None) == (b is None), (c, a, b)
+            if a is not None:
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-9), (c, a, b)
+        n_checked += 1
+    assert n_checked > 50

@@ -52,3 +52,32 @@ def prior_rolling_mean(w: WindowSpec, col: str, n: int) -> Column:
 def prior_rolling_sum(w: WindowSpec, col: str, n: int) -> Column:
     """Sum over the previous n rows, excluding the current one; NULL on a series' first row."""
     return F.sum(col).over(w.rowsBetween(-n, -1))
+
+
+def running_columns(w: WindowSpec, cols: Iterable[str]) -> dict[str, Column]:
+    """Running count and sum of each column from the series start.
+
+    Spark evaluates an unbounded-preceding frame incrementally (constant work per row), while a
+    sliding ``rowsBetween(-N+1, 0)`` frame is re-aggregated for every row. Differencing running
+    sums by ``lag`` gives rolling counts and means in time independent of the window size; the
+    relative error of such a mean stays near 1e-9 for chunks of a few hundred thousand rows.
+    Deviations keep their exact sliding frame, because differenced sums of squares lose digits.
+    """
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = {}
+    for c in cols:
+        out[f"__n_{c}"] = F.count(c).over(run)
+        out[f"__s_{c}"] = F.sum(c).over(run)
+    return out
+
+
+def rolling_count_mean(w: WindowSpec, col: str, n: int) -> tuple[Column, Column]:
+    """Non-null count and mean (NULL unless all n present) of the last n rows, current included.
+
+    Requires the columns of :func:`running_columns` on the frame.
+    """
+    def last_n(name):
+        return F.col(name) - F.coalesce(F.lag(name, n).over(w), F.lit(0))
+
+    cnt = last_n(f"__n_{col}")
+    return cnt, F.when(cnt == n, last_n(f"__s_{col}") / n)
