@@ -236,3 +236,24 @@ def test_hourly_features_equal_exact_frames(spark):
                 assert a == pytest.approx(b, rel=1e-9, abs=1e-9), (c, a, b)
         n_checked += 1
     assert n_checked > 50
+
+
+def test_positions_hysteresis_and_caps(spark):
+    """Entry at |edge| >= 0.05, hold while >= 0.02, exit below; caps scale positions down."""
+    from thermocast.plans.trading import positions_from
+
+    t0 = dt.datetime(2024, 11, 12, 15)
+    edges = [0.06, 0.03, 0.01, 0.03, -0.08]
+    rows = [(i, "s1", dt.date(2024, 11, 13), "tmax", 40.0, 42.0, t0 + dt.timedelta(hours=i), 0.30, 0.34, False, 0.32,
+             0.32 + e, e) for i, e in enumerate(edges)]
+    schema = ("quote_id long, series_id string, event_day date, measure string, band_low_f double, "
+              "band_high_f double, quoted_at timestamp, yes_bid double, yes_ask double, crossed boolean, "
+              "mid double, prob double, edge double")
+    q = spark.createDataFrame(rows, schema)
+    probs = spark.createDataFrame([("s1", dt.date(2024, 11, 13), "tmax", 40.0, 42.0, 2.0)],
+                                  "series_id string, event_day date, measure string, band_low_f double, "
+                                  "band_high_f double, sigma double")
+    out = positions_from(q, probs, contract_cap=10.0).orderBy("quoted_at").collect()
+    assert [r.state for r in out] == ["entry", "hold", "flat", "flat", "entry"]
+    assert [r.side for r in out] == ["buy_yes", "buy_yes", None, None, "sell_yes"]
+    assert all(r.exposure <= 10.0 + 1e-9 for r in out)
