@@ -175,14 +175,14 @@ def market_return_model_from(table: DataFrame, settings=None, k: int = 5) -> Dat
     rows = table.na.fill(0.0, subset=["hdd_surprise", "cdd_surprise", "ret_lag1"])
     blocks = F.broadcast(day_blocks(rows.select(F.col("trade_day").alias("day")), k))
     rows = rows.join(blocks.withColumnRenamed("day", "trade_day"), "trade_day", "inner").persist()
+    folds = [i for i in range(1, k)
+             if not rows.where(F.col("block") <= i).isEmpty() and not rows.where(F.col("block") == i + 1).isEmpty()]
+    jobs = {i: (None, lambda i=i: numeric_pipeline(MARKET_FEATURES, "label_return", settings)
+                .fit(rows.where(F.col("block") <= i))) for i in folds}
+    models = _fit_unstored(jobs)
     out = None
-    for i in range(1, k):
-        train = rows.where(F.col("block") <= i)
-        test = rows.where(F.col("block") == i + 1)
-        if train.isEmpty() or test.isEmpty():
-            continue
-        model = numeric_pipeline(MARKET_FEATURES, "label_return", settings).fit(train)
-        part = model.transform(test).select(
+    for i in folds:
+        part = models[i].transform(rows.where(F.col("block") == i + 1)).select(
             "market", "trade_day", F.lit(i).alias("fold"), "prediction", "label_return",
             (F.signum("prediction") * F.signum("label_return") > 0).alias("direction_hit"))
         out = part if out is None else out.unionByName(part)
@@ -192,6 +192,17 @@ def market_return_model_from(table: DataFrame, settings=None, k: int = 5) -> Dat
     return out
 
 
+def _fit_unstored(jobs: dict, parallelism: int = 4) -> dict:
+    """Fit independent walk-forward models concurrently (they are not kept in the model store)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not jobs:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        futures = {k: pool.submit(fit) for k, (_, fit) in jobs.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
 def market_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward predictions of next-day market returns from zone weather surprises."""
     return market_return_model_from(market_feature_table(spark, data_dir))

@@ -80,3 +80,18 @@ def fit_or_load(spark: SparkSession, path: str, fit) -> PipelineModel:
 
 def json_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
+
+
+def fit_all(spark: SparkSession, jobs: dict, parallelism: int = 4) -> dict:
+    """Fit or load several independent models at once: ``{key: (path, fit)}`` -> ``{key: model}``.
+
+    Each fit is a sequence of small Spark jobs whose cost is mostly scheduling, so independent
+    fits submitted from a few threads overlap almost perfectly on the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not jobs:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        futures = {k: pool.submit(fit_or_load, spark, path, fit) for k, (path, fit) in jobs.items()}
+        return {k: f.result() for k, f in futures.items()}
