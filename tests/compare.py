@@ -24,6 +24,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "shape") and v.shape != ()):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):

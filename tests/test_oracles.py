@@ -26,6 +26,20 @@ CASES = [
      ["series_id", "event_day", "measure", "band_low_f", "band_high_f"]),
     ("climatology_anomaly", daily.climatology_anomaly, ["series_id", "day"]),
     ("zone_weather_index", daily.zone_weather_index, ["zone_id", "day"]),
+    ("null_profile", hourly.null_profile, ["series_id", "column"]),
+    ("reading_conflicts", hourly.reading_conflicts, ["series_id", "ts"]),
+    ("daily_completeness", hourly.daily_completeness, ["series_id", "day"]),
+    ("hourly_gap_report", hourly.hourly_gap_report, ["series_id", "gap_start"]),
+    ("archive_ingest", archive.archive_ingest, ["series_id", "ts"]),
+    ("location_metadata", archive.location_metadata, ["series_id"]),
+    ("forecast_delivery_lag", forecasts.forecast_delivery_lag, ["model"]),
+    ("linear_mos", forecasts.linear_mos, ["series_id", "model", "measure"]),
+    ("hdd_cdd_surprise", forecasts.hdd_cdd_surprise, ["series_id", "valid_day"]),
+    ("extreme_day_errors", forecasts.extreme_day_errors, ["model", "target", "day_class"]),
+    ("seasonal_error_breakdown", forecasts.seasonal_error_breakdown, ["forecaster", "target", "season"]),
+    ("baseline_score_report", daily.baseline_score_report, ["series_id", "split", "target", "forecaster"]),
+    ("climatology_baseline_score", daily.climatology_baseline_score, ["series_id", "target"]),
+    ("monthly_drift_report", daily.monthly_drift_report, ["series_id", "month_start"]),
 ]
 
 

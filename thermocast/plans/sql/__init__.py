@@ -31,6 +31,14 @@ DAILY = _with(_strip(_text("daily_station_observations.sql")), clean=CLEAN)
 
 FEATURES = _with(_strip(_text("daily_features_and_labels.sql")), daily=DAILY)
 DEGREE_DAYS = _with(_strip(_text("station_degree_days.sql")), daily=DAILY)
+PARSED = _strip(_text("parsed_hourly_lines.sql"))
+HOLDOUT_FULL = _with("SELECT f.*, h.row_number, h.n_rows, h.split FROM features f JOIN holdout h USING (series_id, day)",
+                     features=FEATURES, holdout=_with(_strip(_text("daily_holdout_roles.sql")), features=FEATURES))
+ANOM = _with(_strip(_text("day_of_year_departures.sql")), daily=DAILY)
+COMPLETENESS = _with(_strip(_text("local_day_completeness.sql")), clean=CLEAN, parsed=PARSED)
+ALIGNED = _with(_strip(_text("forecasts_known_in_time.sql")), daily=DAILY)
+ENSEMBLE = _strip(_text("model_ensemble_means.sql"))
+NORMALS = _with(_strip(_text("day_of_year_normals.sql")), daily=DAILY)
 
 ORACLES = {
     "hourly_clean": CLEAN,
@@ -45,6 +53,20 @@ ORACLES = {
     "contract_outcomes": _with(_strip(_text("band_settlements.sql")), daily=DAILY),
     "climatology_anomaly": _with(_strip(_text("day_of_year_departures.sql")), daily=DAILY),
     "zone_weather_index": _with(_strip(_text("zone_degree_day_index.sql")), dd=DEGREE_DAYS),
+    "null_profile": _with(_strip(_text("landed_line_gaps_by_column.sql")), parsed=PARSED),
+    "reading_conflicts": _with(_strip(_text("repeated_station_instants.sql")), parsed=PARSED),
+    "daily_completeness": COMPLETENESS,
+    "hourly_gap_report": _with(_strip(_text("reading_gaps.sql")), clean=CLEAN),
+    "archive_ingest": _strip(_text("archive_hourly_readings.sql")),
+    "location_metadata": _strip(_text("archive_station_metadata.sql")),
+    "forecast_delivery_lag": _strip(_text("forecast_delivery_summary.sql")),
+    "linear_mos": _with(_strip(_text("forecast_linear_corrections.sql")), aligned=ALIGNED),
+    "hdd_cdd_surprise": _with(_strip(_text("degree_day_surprises.sql")), ens=ENSEMBLE, normals=NORMALS),
+    "extreme_day_errors": _with(_strip(_text("extreme_day_forecast_errors.sql")), daily=DAILY, anom=ANOM),
+    "seasonal_error_breakdown": _with(_strip(_text("seasonal_forecast_errors.sql")), daily=DAILY),
+    "baseline_score_report": _with(_strip(_text("persistence_baseline_errors.sql")), holdout=HOLDOUT_FULL),
+    "climatology_baseline_score": _with(_strip(_text("climatology_forecast_errors.sql")), holdout=HOLDOUT_FULL),
+    "monthly_drift_report": _with(_strip(_text("monthly_drift_summary.sql")), anom=ANOM, completeness=COMPLETENESS),
     "climatology_normals": _with(_strip(_text("day_of_year_normals.sql")), daily=DAILY),
     "series_extent": _with(_strip(_text("station_reading_extent.sql")), clean=CLEAN),
     "forecast_verification": _with(_strip(_text("forecast_error_summary.sql")), daily=DAILY),
