@@ -2,7 +2,7 @@
 
 import pytest
 
-from thermocast.plans import archive, daily, forecasts, hourly, markets
+from thermocast.plans import archive, daily, forecasts, hourly, hourly_features, markets
 from thermocast.plans.sql import ORACLES
 
 from compare import assert_same
@@ -40,9 +40,28 @@ CASES = [
     ("baseline_score_report", daily.baseline_score_report, ["series_id", "split", "target", "forecaster"]),
     ("climatology_baseline_score", daily.climatology_baseline_score, ["series_id", "target"]),
     ("monthly_drift_report", daily.monthly_drift_report, ["series_id", "month_start"]),
+    ("archive_coverage", archive.archive_coverage, ["series_id"]),
+    ("market_feature_table", markets.market_feature_table, ["market", "trade_day"]),
+    ("all_station_readings", archive.all_station_readings, ["series_id", "ts"]),
+    ("weather_code_vocabulary", hourly_features.weather_code_vocabulary, ["column", "level"]),
 ]
 
 
 @pytest.mark.parametrize("name,fn,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, fn, keys):
     assert_same(fn(spark, sf001), ORACLES[name], sf001, keys, rel=1e-9, abs_tol=1e-9)
+
+
+def test_fingerprints_match_hashlib(spark, sf001):
+    """File digests equal a plain read of the bytes."""
+    import hashlib
+    import os
+
+    from thermocast.plans.exports import dataset_fingerprint
+
+    rows = dataset_fingerprint(spark, sf001).collect()
+    path = os.path.join(sf001, "hourly_obs.parquet")
+    with open(path, "rb") as fh:
+        data = fh.read()
+    assert [(r.file, r.size_bytes, r.md5) for r in rows] == [("hourly_obs.parquet", len(data),
+                                                              hashlib.md5(data).hexdigest())]

@@ -38,6 +38,7 @@ ANOM = _with(_strip(_text("day_of_year_departures.sql")), daily=DAILY)
 COMPLETENESS = _with(_strip(_text("local_day_completeness.sql")), clean=CLEAN, parsed=PARSED)
 ALIGNED = _with(_strip(_text("forecasts_known_in_time.sql")), daily=DAILY)
 ENSEMBLE = _strip(_text("model_ensemble_means.sql"))
+ARCHIVE = _strip(_text("archive_hourly_readings.sql"))
 NORMALS = _with(_strip(_text("day_of_year_normals.sql")), daily=DAILY)
 
 ORACLES = {
@@ -57,7 +58,10 @@ ORACLES = {
     "reading_conflicts": _with(_strip(_text("repeated_station_instants.sql")), parsed=PARSED),
     "daily_completeness": COMPLETENESS,
     "hourly_gap_report": _with(_strip(_text("reading_gaps.sql")), clean=CLEAN),
-    "archive_ingest": _strip(_text("archive_hourly_readings.sql")),
+    "archive_ingest": ARCHIVE,
+    "archive_coverage": _with(_strip(_text("archive_hour_coverage.sql")), kept=ARCHIVE),
+    "all_station_readings": _with(_strip(_text("combined_station_readings.sql")), arch=ARCHIVE, clean=CLEAN),
+    "weather_code_vocabulary": _with(_strip(_text("weather_code_levels.sql")), clean=CLEAN),
     "location_metadata": _strip(_text("archive_station_metadata.sql")),
     "forecast_delivery_lag": _strip(_text("forecast_delivery_summary.sql")),
     "linear_mos": _with(_strip(_text("forecast_linear_corrections.sql")), aligned=ALIGNED),
@@ -71,5 +75,8 @@ ORACLES = {
     "series_extent": _with(_strip(_text("station_reading_extent.sql")), clean=CLEAN),
     "forecast_verification": _with(_strip(_text("forecast_error_summary.sql")), daily=DAILY),
     "market_next_day_returns": _strip(_text("market_settle_returns.sql")),
+    "market_feature_table": _with(_strip(_text("market_weather_features.sql")),
+                                  rets=_strip(_text("market_settle_returns.sql")),
+                                  sur=_with(_strip(_text("degree_day_surprises.sql")), ens=ENSEMBLE, normals=NORMALS)),
     "archive_length_check": _strip(_text("archive_array_mismatches.sql")),
 }
