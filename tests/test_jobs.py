@@ -257,3 +257,15 @@ def test_positions_hysteresis_and_caps(spark):
     assert [r.state for r in out] == ["entry", "hold", "flat", "flat", "entry"]
     assert [r.side for r in out] == ["buy_yes", "buy_yes", None, None, "sell_yes"]
     assert all(r.exposure <= 10.0 + 1e-9 for r in out)
+
+
+def test_feature_day_counts_without_features(spark, sf001):
+    """Counting feature rows from positions equals counting the built feature matrix."""
+    from thermocast.plans.hourly_features import complete_feature_day_counts, feature_day_counts
+
+    configure(spark)
+    readings = hourly.hourly_clean(spark, sf001)
+    zones = hourly.station_zones(spark, sf001)
+    fast = {r.day: r.n_rows for r in complete_feature_day_counts(readings, zones).collect()}
+    full = {r.day: r.n_rows for r in feature_day_counts(hourly_features_from(readings, zones)).collect()}
+    assert fast == full and len(fast) > 10
