@@ -208,3 +208,15 @@ def test_frame_helpers(spark):
     out = one_hot(codes, "c", ["0", "10", "3"]).collect()
     assert [tuple(r) for r in out] == [(1, 0, 0), (0, 1, 0), (0, 0, 0)]
     assert [r.c for r in preview(codes, ["c"], 2).collect()] == ["0", "10"]
+
+
+def test_time_index_excludes_end(spark):
+    from thermocast.functions.timefn import time_index
+
+    configure(spark)
+    df = spark.createDataFrame([(0, 3 * 3600, 3600), (0, 0, 3600), (10, 20, 0)], "a long, b long, s long")
+    import calendar
+
+    rows = df.select(time_index("a", "b", "s").alias("ix")).collect()
+    got = [[calendar.timegm(t.timetuple()) for t in r.ix] for r in rows]
+    assert got == [[0, 3600, 7200], [], []]

@@ -91,3 +91,15 @@ def local_text_with_offset(ts, tz) -> Column:
 def years_before(day, n: int) -> Column:
     """Calendar subtraction of whole years; 29 February falls back to 28 February."""
     return F.add_months(_col(day), -12 * n)
+
+
+def time_index(start, end, step) -> Column:
+    """Array of regular instants over ``[start, end)`` from epoch seconds and a step in seconds.
+
+    ``sequence`` includes its end, so the last element is ``end - step``; explode the result to
+    get one row per instant.
+    """
+    start, end, step = _col(start), _col(end), _col(step)
+    n = F.when(step > 0, F.floor((end - start) / step).cast("long"))
+    return F.when(n > 0, F.transform(F.sequence(F.lit(0).cast("long"), n - 1),
+                                     lambda i: F.timestamp_seconds(start + i * step))).otherwise(F.array())

@@ -43,11 +43,24 @@ def model_dir(spark: SparkSession, data_dir: str, name: str, spec: dict) -> str:
     Jobs that consume another job's model (importances, validation curves, scoring) find it here
     instead of refitting.
     """
-    key = json.dumps({"data": data_dir.rstrip("/"), "name": name, "spec": spec}, sort_keys=True)
+    key = json.dumps({"data": data_dir.rstrip("/"), "files": _listing(spark, data_dir), "name": name,
+                      "spec": spec}, sort_keys=True)
     digest = hashlib.md5(key.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/thermocast-models/{name}-{digest}"
 
 
+def _listing(spark: SparkSession, folder: str) -> list:
+    """Names, sizes and modification times of the files below a folder (one level), so a model
+    stored for one version of the input is never reused for another."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        out.append([st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())])
+    return sorted(out)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
