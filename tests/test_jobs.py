@@ -269,3 +269,44 @@ def test_feature_day_counts_without_features(spark, sf001):
     fast = {r.day: r.n_rows for r in complete_feature_day_counts(readings, zones).collect()}
     full = {r.day: r.n_rows for r in feature_day_counts(hourly_features_from(readings, zones)).collect()}
     assert fast == full and len(fast) > 10
+
+
+def test_streaming_daily_rollup_equals_batch_definition(spark, sf0001, tmp_dir):
+    """Streamed in four files with a restart, the rollup equals the batch rule on on-time lines."""
+    from pyspark.sql import functions as G
+
+    from thermocast.plans.daily import DAILY_MEASURES, daily_rollup
+    from thermocast.plans.hourly import clean_readings, parse_lines, station_zones
+    from thermocast.sources.tables import read_table
+
+    configure(spark)
+    landing = os.path.join(tmp_dir, "landing")
+    _split_landing(spark, sf0001, landing, 4)
+    files = sorted(os.path.join(root, f) for root, _, fs in os.walk(landing) for f in fs if f.endswith(".parquet"))
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    zones = station_zones(spark, sf0001)
+    table, ckpt = os.path.join(tmp_dir, "daily"), os.path.join(tmp_dir, "dck")
+    for f in files[:1]:
+        shutil.copy(f, src)
+    inc.start_daily_rollup(spark, src, zones, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    for f in files[1:]:
+        shutil.copy(f, src)
+    inc.start_daily_rollup(spark, src, zones, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = inc.read_daily_table(spark, table)
+
+    tagged = inc._on_time(zones)(parse_lines(read_table(spark, sf0001, "hourly_obs")))
+    ontime = tagged.where("on_time").drop("on_time", "day")
+    clean = clean_readings(ontime.withColumn("date_text", G.lit("x")))
+    local = clean.join(zones, "series_id").withColumn("day", G.to_date(G.from_utc_timestamp("ts", G.col("timezone"))))
+    rolled = daily_rollup(local.drop("timezone")).where(G.col("n_obs") > 0)
+    late = tagged.where(~G.col("on_time")).groupBy("series_id", "day").agg(G.count(G.lit(1)).alias("n_late"))
+    want = (rolled.join(late, ["series_id", "day"], "left")
+            .withColumn("n_late", G.coalesce("n_late", G.lit(0)).cast("long"))
+            .select("series_id", "day", *DAILY_MEASURES, "n_obs", "n_late"))
+    a = {(r.series_id, r.day): r for r in got.collect()}
+    b = {(r.series_id, r.day): r for r in want.collect()}
+    assert a.keys() == b.keys() and len(a) > 10
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            assert x == pytest.approx(y) if isinstance(x, float) else x == y, (k, a[k], b[k])

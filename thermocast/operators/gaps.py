@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 
 def consecutive_pairs(df: DataFrame, key: str, ts: str) -> DataFrame:
-    """``(key, prev_ts, ts)`` for every pair of consecutive distinct instants of a series."""
-    base = df.select(key, ts).distinct().withColumn("__b", F.date_trunc("day", ts))
+    """``(key, prev_ts, ts)`` for every pair of consecutive instants of a series.
+
+    Repeated instants only add zero-length pairs, so no de-duplicating shuffle is needed.
+    """
+    base = df.select(key, ts).withColumn("__b", F.date_trunc("day", ts))
     inside = (base.withColumn("__prev", F.lag(ts).over(Window.partitionBy(key, "__b").orderBy(ts)))
               .where(F.col("__prev").isNotNull()).select(key, F.col("__prev").alias("prev_ts"), ts))
     buckets = base.groupBy(key, "__b").agg(F.min(ts).alias("__lo"), F.max(ts).alias("__hi"))
