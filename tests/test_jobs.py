@@ -72,6 +72,7 @@ def test_code_vocabulary(spark):
 
 def test_archive_ingest_with_short_array_and_overlap(spark):
     configure(spark)
+    # Made-up archive responses for this test: one short array, one later overlapping window.
     nan = float("nan")
     t0 = 1_700_000_000
     good = [[50.0, 51.0, 52.0], [60.0, 60.0, 60.0], [40.0, 40.0, 40.0], [None, 0.1, 0.0], [5.0, nan, 5.0],
@@ -242,6 +243,7 @@ def test_positions_hysteresis_and_caps(spark):
     """Entry at |edge| >= 0.05, hold while >= 0.02, exit below; caps scale positions down."""
     from thermocast.plans.trading import positions_from
 
+    # Made-up quote snapshots for this test.
     t0 = dt.datetime(2024, 11, 12, 15)
     edges = [0.06, 0.03, 0.01, 0.03, -0.08]
     rows = [(i, "s1", dt.date(2024, 11, 13), "tmax", 40.0, 42.0, t0 + dt.timedelta(hours=i), 0.30, 0.34, False, 0.32,

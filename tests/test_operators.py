@@ -47,7 +47,7 @@ def test_parse_instant_and_dirty_values(spark):
          ("2024-13-45 99:00:00",), ("n/a",), ("",), (None,)], "d string")
     got = [r.e for r in df.select(F.unix_seconds(parse_instant("d")).alias("e")).collect()]
     assert got == [1699164000, 1699167600, 1714471200, None, None, None, None]
-    # Deliberately junk measure text, as landed files contain it.
+    # Made-up junk measure text for this test, shaped like the junk found in landed files.
     nums = spark.createDataFrame([(" 1.5 ",), ("abc",), ("",), ("NaN",), ("1d",), ("-3",), (None,)], "v string")
     assert [r.p for r in nums.select(parse_decimal("v").alias("p")).collect()] == [1.5, None, None, None, None, -3.0,
                                                                                    None]
