@@ -16,7 +16,7 @@ from thermocast.operators.joins import bounded_broadcast
 from thermocast.operators.metrics import mae, rmse
 from thermocast.operators.rollup import day_spine
 from thermocast.operators.splits import time_holdout
-from thermocast.operators.windows import lag_columns, lead_column, prior_rolling_mean, prior_rolling_sum
+from thermocast.operators.windows import lead_column, prior_rolling_mean, prior_rolling_sum
 from thermocast.plans.hourly import hourly_clean, station_zones, with_local_day
 from thermocast.session import configure
 from thermocast.sources.tables import read_table
