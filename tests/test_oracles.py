@@ -110,3 +110,39 @@ def test_residual_intervals_within_rank_tolerance(spark, sf001):
         if val:
             inside = sum(1 for lab, fc in val if fc + r.p10 <= lab <= fc + r.p90) / len(val)
             assert r.coverage == inside
+
+
+def test_forecast_error_quantiles_within_rank_tolerance(spark, sf001):
+    from compare import duck
+
+    sql = ORACLES["forecast_verification"].replace(
+        "SELECT model, lead_days, measure, count(*) AS n_pairs, avg(abs(obs - fc)) AS mae,\n"
+        "       sqrt(avg((obs - fc) * (obs - fc))) AS rmse, avg(fc - obs) AS bias\nFROM pairs GROUP BY model, lead_days, measure",
+        "SELECT model, lead_days, measure, obs - fc AS err FROM pairs WHERE measure <> 'tavg'")
+    errs = duck(sql, sf001)
+    groups = {k: g["err"].tolist() for k, g in errs.groupby(["model", "lead_days", "measure"])}
+    rows = forecasts.forecast_error_quantiles(spark, sf001).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        v = groups[(r.model, r.lead_days, r.measure)]
+        assert r.n_pairs == len(v)
+        for q, got in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            assert any(abs(got - x) < 1e-9 for x in v)
+            close = [x for x in v if abs(x - got) < 1e-9]
+            assert _rank_ok(v, close[0], q), (r.model, r.lead_days, r.measure, q)
+
+
+def test_day_splits_on_real_days(spark, sf001):
+    import math
+
+    sp = hourly_features.day_split_assignment(spark, sf001).collect()
+    d = len(sp)
+    n_test = sum(r.split == "test" for r in sp)
+    n_val = sum(r.split == "validation" for r in sp)
+    assert n_test == math.ceil(0.2 * d) and n_val == math.ceil(0.2 * (d - n_test))
+    folds = hourly_features.day_kfold_assignment(spark, sf001).collect()
+    loads = {}
+    for r in folds:
+        loads[r.fold] = loads.get(r.fold, 0) + r.n_rows
+    assert {r.day for r in folds} == {r.day for r in sp}
+    assert max(loads.values()) - min(loads.values()) <= max(r.n_rows for r in folds)
