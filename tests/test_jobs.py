@@ -312,3 +312,26 @@ def test_streaming_daily_rollup_equals_batch_definition(spark, sf0001, tmp_dir):
     for k in a:
         for x, y in zip(a[k], b[k]):
             assert x == pytest.approx(y) if isinstance(x, float) else x == y, (k, a[k], b[k])
+
+
+KEYED = [
+    (hourly.hourly_clean, ["series_id", "ts"]), (hourly.reading_conflicts, ["series_id", "ts"]),
+    (hourly.null_profile, ["series_id", "column"]), (hourly.daily_completeness, ["series_id", "day"]),
+    (daily.daily_observations, ["series_id", "day"]), (daily.daily_feature_matrix, ["series_id", "day"]),
+    (daily.persistence_slice, ["series_id"]), (daily.climatology_normals, ["series_id", "doy"]),
+    (archive.archive_ingest, ["series_id", "ts"]), (archive.all_station_readings, ["series_id", "ts"]),
+    (forecasts.forecast_asof_alignment, ["series_id", "model", "valid_day"]),
+    (forecasts.forecast_ensemble_mean, ["series_id", "valid_day", "lead_days"]),
+    (forecasts.forecast_run_deltas, ["series_id", "model", "valid_day", "lead_days"]),
+    (markets.market_next_day_returns, ["market", "trade_day"]), (markets.quote_edges, ["quote_id"]),
+    (markets.contract_outcomes, ["series_id", "event_day", "measure", "band_low_f", "band_high_f"]),
+    (markets.band_probabilities, ["series_id", "event_day", "measure", "band_low_f", "band_high_f"]),
+    (hourly_features.day_split_assignment, ["day"]), (hourly_features.weather_code_vocabulary, ["column", "level"]),
+]
+
+
+@pytest.mark.parametrize("fn,keys", KEYED, ids=[f.__name__ for f, _ in KEYED])
+def test_odd_tables_keep_keys_unique(spark, data_root, fn, keys):
+    """Repeated rows and repeated keys in landed data never duplicate a result key."""
+    df = fn(spark, os.path.join(data_root, "odd"))
+    assert df.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
