@@ -17,7 +17,7 @@ from thermocast.operators.metrics import mae, rmse
 from thermocast.operators.splits import time_holdout
 from thermocast.operators.windows import lead_column, prior_rolling_mean, prior_rolling_sum
 from thermocast.plans.hourly import hourly_clean, station_zones, with_local_day
-from thermocast.session import configure
+from thermocast.session import configure, shared
 from thermocast.sources.tables import read_table
 
 DAILY_MEASURES = ["tavg_f", "tmax_f", "tmin_f", "rh_mean", "dew_mean", "wind_mean", "precip_sum"]
@@ -70,7 +70,8 @@ def daily_rollup(readings: DataFrame, keys=("series_id",), day: str = "day") ->
 
 
 def daily_observations_from(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    return daily_rollup(with_local_day(readings, zones).drop("timezone"))
+    # Small (stations x days) and read by several branches of most daily jobs.
+    return shared(daily_rollup(with_local_day(readings, zones).drop("timezone")))
 
 
 def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:

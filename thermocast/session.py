@@ -53,3 +53,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "thermocast", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def shared(df):
+    """Persist an intermediate that several branches of one plan read.
+
+    Without it Spark recomputes the intermediate, and everything below it, once per branch
+    (the parse and dedup of the hourly lines, for example). Memory-and-disk storage spills
+    instead of failing, and a lost executor's blocks are recomputed from lineage. Identical
+    plans share one cache entry, so repeated calls do not pile up copies.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
