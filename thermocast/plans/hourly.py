@@ -15,7 +15,7 @@ from thermocast.functions.numeric import parse_code, parse_decimal
 from thermocast.functions.timefn import hours_in_local_day, local_day, parse_instant
 from thermocast.operators.dedup import latest_per_key
 from thermocast.operators.joins import bounded_broadcast
-from thermocast.session import configure
+from thermocast.session import configure, shared
 from thermocast.sources.tables import CODE, MEASURES, read_table
 
 READING_COLUMNS = MEASURES + [CODE]
@@ -95,7 +95,7 @@ def run_hourly_clean(spark: SparkSession, input_dir: str, output_dir: str) -> di
     quarantined lines, each read back from storage.
     """
     configure(spark)
-    parsed = parse_lines(read_table(spark, input_dir, "hourly_obs"))
+    parsed = shared(parse_lines(read_table(spark, input_dir, "hourly_obs")))
     readable = parsed.where(F.col("ts").isNotNull())
     winners = latest_per_key(readable, ["series_id", "ts"], ["ingested_at", "source_file"], READING_COLUMNS)
     report = missing_counts(winners, READING_COLUMNS)
@@ -174,7 +174,8 @@ def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: clock hours, hours with a reading, readings and landed lines."""
     configure(spark)
     zones = station_zones(spark, data_dir)
-    lines = parse_lines(read_table(spark, data_dir, "hourly_obs"))
+    # Both the cleaned readings and the landed-line counts come from the same parsed lines.
+    lines = shared(parse_lines(read_table(spark, data_dir, "hourly_obs")))
     readings = clean_readings(lines).select("series_id", "ts")
     r = with_local_day(readings, zones).groupBy("series_id", "day").agg(
         F.count_distinct(F.date_trunc("hour", "ts")).cast("int").alias("hours_with_reading"),
