@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thermocast.functions.numeric import nan_to_null, whole_code
 from thermocast.operators.dedup import latest_per_key
 from thermocast.plans.hourly import READING_COLUMNS, hourly_clean, missing_counts, write_hourly_table
-from thermocast.session import configure
+from thermocast.session import configure, shared
 from thermocast.sources.tables import ARCHIVE_VARIABLES, read_table
 
 
@@ -122,7 +122,8 @@ def location_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive station: responses, windows, covered, overlapping, kept and dropped hours."""
     configure(spark)
-    r = read_table(spark, data_dir, "archive_responses")
+    # Read by three branches (counts, covered hours, kept rows): keep the responses once.
+    r = shared(read_table(spark, data_dir, "archive_responses"))
     per = r.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count_distinct("hourly.time", "hourly.time_end").alias("n_windows"),

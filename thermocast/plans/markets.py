@@ -13,7 +13,7 @@ from thermocast.functions.numeric import normal_cdf
 from thermocast.operators.dedup import latest_per_key
 from thermocast.plans.daily import daily_observations, zone_bases
 from thermocast.plans.forecasts import hdd_cdd_surprise
-from thermocast.session import configure
+from thermocast.session import configure, shared
 from thermocast.sources.tables import read_table
 
 BAND = ["series_id", "event_day", "measure", "band_low_f", "band_high_f"]
@@ -138,9 +138,9 @@ def quote_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brier scores of model and market probabilities against settled band outcomes."""
     configure(spark)
-    quotes = read_table(spark, data_dir, "contract_quotes")
+    quotes = shared(read_table(spark, data_dir, "contract_quotes"))
     daily = daily_observations(spark, data_dir)
-    edges = quote_edges_from(quotes, band_probabilities_from(quotes, daily))
+    edges = quote_edges_from(quotes, shared(band_probabilities_from(quotes, daily)))
     # Band keys hold NULL bounds; fill them with sentinels so the latest-quote aggregate groups them.
     key = [F.coalesce(F.col(c), F.lit(float("-inf") if c == "band_low_f" else float("inf"))).alias(c)
            if c.startswith("band_") else F.col(c) for c in BAND]

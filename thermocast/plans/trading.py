@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from thermocast.functions.calendar import meteorological_season
 from thermocast.plans.daily import daily_observations
 from thermocast.plans.markets import BAND, band_probabilities_from, contract_outcomes_from, quote_edges_from
-from thermocast.session import configure
+from thermocast.session import configure, shared
 from thermocast.sources.tables import read_table
 
 Z90 = 1.2815515655446004  # standard normal 90th percentile
@@ -71,9 +71,9 @@ def positions_from(edges: DataFrame, probs: DataFrame, entry: float = 0.05, exit
 def position_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sized band positions from model edges and forecast interval widths, with exposure caps."""
     configure(spark)
-    quotes = read_table(spark, data_dir, "contract_quotes")
+    quotes = shared(read_table(spark, data_dir, "contract_quotes"))
     daily = daily_observations(spark, data_dir)
-    probs = band_probabilities_from(quotes, daily)
+    probs = shared(band_probabilities_from(quotes, daily))
     return positions_from(quote_edges_from(quotes, probs), probs)
 
 
@@ -118,8 +118,8 @@ def backtest_from(positions: DataFrame, outcomes: DataFrame, capital: float = 10
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """CAGR, Sharpe ratio, hit rate, turnover, maximum drawdown and exposure, by season and overall."""
     configure(spark)
-    quotes = read_table(spark, data_dir, "contract_quotes")
+    quotes = shared(read_table(spark, data_dir, "contract_quotes"))
     daily = daily_observations(spark, data_dir)
-    probs = band_probabilities_from(quotes, daily)
-    pos = positions_from(quote_edges_from(quotes, probs), probs)
+    probs = shared(band_probabilities_from(quotes, daily))
+    pos = shared(positions_from(quote_edges_from(quotes, probs), probs))
     return backtest_from(pos, contract_outcomes_from(quotes, daily))
