@@ -67,16 +67,20 @@ def test_fingerprints_match_hashlib(spark, sf001):
                                                               hashlib.md5(data).hexdigest())]
 
 
-def _rank_ok(values, got, q):
-    """``got`` is one of ``values`` and some rank of it lies within max(1, 0.01 n) of ceil(q n)."""
+def _rank_ok(values, got, q, tie=0.0):
+    """``got`` is one of ``values`` and some rank of it lies within max(1, 0.01 n) of ceil(q n).
+
+    Values within ``tie`` of ``got`` count as tied with it (differences of two decimals such as
+    45.3 - 45.4 come out in several float representations of the same error).
+    """
     import math
 
     vals = sorted(values)
     n = len(vals)
     exact = math.ceil(q * n)
     tol = max(1, 0.01 * n)
-    ranks = [i + 1 for i, v in enumerate(vals) if v == got]
-    return bool(ranks) and min(abs(r - exact) for r in ranks) <= tol
+    ranks = [i + 1 for i, v in enumerate(vals) if abs(v - got) <= tie]
+    return got in vals and bool(ranks) and min(abs(r - exact) for r in ranks) <= tol
 
 
 def test_temperature_percentiles_within_rank_tolerance(spark, sf001):
@@ -127,9 +131,7 @@ def test_forecast_error_quantiles_within_rank_tolerance(spark, sf001):
         v = groups[(r.model, r.lead_days, r.measure)]
         assert r.n_pairs == len(v)
         for q, got in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
-            assert any(abs(got - x) < 1e-9 for x in v)
-            close = [x for x in v if abs(x - got) < 1e-9]
-            assert _rank_ok(v, close[0], q), (r.model, r.lead_days, r.measure, q)
+            assert _rank_ok(v, got, q, tie=1e-9), (r.model, r.lead_days, r.measure, q, got)
 
 
 def test_day_splits_on_real_days(spark, sf001):
