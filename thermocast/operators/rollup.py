@@ -1,33 +1,29 @@
-"""Calendar rollups and day spines."""
+"""Day spines: make every calendar day of a series present."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def day_spine(extent: DataFrame, keys: Sequence[str], first: str = "first_day",
-              last: str = "last_day", day: str = "day") -> DataFrame:
-    """Every calendar day from ``first`` to ``last`` per key.
-
-    The spine is generated per key from two dates, so it costs nothing to ship and grows with
-    series x days, not with readings.
-    """
-    return extent.select(*keys, F.explode(F.sequence(F.col(first), F.col(last))).alias(day))
-
-
-def densify_days(daily: DataFrame, keys: Sequence[str], day: str = "day",
-                 fill: dict | None = None) -> DataFrame:
+def densify_days(daily: DataFrame, keys: Sequence[str], day: str = "day", fill: dict | None = None) -> DataFrame:
     """Insert the missing days between each key's first and last day.
 
-    Inserted days carry NULL measures except the ``fill`` defaults (a total of 0, a count of 0).
+    One pass, no spine join: each observed day also emits the empty days up to the next observed
+    day (``lead`` over the key's days, then ``posexplode``). Inserted days carry NULL in every
+    other column except those in ``fill`` (for example a total of 0 or a count of 0).
     """
     keys = list(keys)
-    extent = daily.groupBy(*keys).agg(F.min(day).alias("__first"), F.max(day).alias("__last"))
-    spine = day_spine(extent, keys, "__first", "__last", day)
-    out = spine.join(daily, keys + [day], "left")
-    if fill:
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
-    return out
+    fill = fill or {}
+    values = [c for c in daily.columns if c not in keys and c != day]
+    nxt = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    staged = daily.withColumn("__next", nxt)
+    gap = F.when(F.datediff("__next", day) > 1, F.sequence(F.date_add(day, 1), F.date_sub("__next", 1)))
+    days = F.concat(F.array(F.col(day)), F.coalesce(gap, F.array().cast("array<date>")))
+    rows = staged.select(*keys, F.posexplode(days).alias("__i", "__day"), *values)
+    own = F.col("__i") == 0
+    out = [F.when(own, F.col(c)).otherwise(F.lit(fill[c]) if c in fill else F.lit(None)).cast(
+        daily.schema[c].dataType).alias(c) for c in values]
+    return rows.select(*keys, F.col("__day").alias(day), *out)

@@ -14,6 +14,7 @@ from thermocast.functions.numeric import positive_part
 from thermocast.functions.timefn import years_before
 from thermocast.operators.joins import bounded_broadcast
 from thermocast.operators.metrics import mae, rmse
+from thermocast.operators.rollup import densify_days
 from thermocast.operators.splits import time_holdout
 from thermocast.operators.windows import lead_column, prior_rolling_mean, prior_rolling_sum
 from thermocast.plans.hourly import hourly_clean, station_zones, with_local_day
@@ -54,19 +55,9 @@ def daily_rollup(readings: DataFrame, keys=("series_id",), day: str = "day") ->
         F.sum("precipitation").alias("precip_sum"),
         F.count(F.lit(1)).alias("n_obs"),
     )
-    # Fill missing days in one pass over the daily rows: each observed day also emits the empty
-    # days up to the next observed day, so no spine join (and no second read of the readings).
-    w = Window.partitionBy(*keys).orderBy(day)
-    nxt = F.lead(day).over(w)
-    staged = agg.withColumn("__next", nxt)
-    gap = F.when(F.datediff("__next", day) > 1, F.sequence(F.date_add(day, 1), F.date_sub("__next", 1)))
-    days = F.concat(F.array(F.col(day)), F.coalesce(gap, F.array().cast("array<date>")))
-    rows = staged.select(*keys, F.posexplode(days).alias("__i", "__day"), *DAILY_MEASURES, "n_obs")
-    own = F.col("__i") == 0
-    return rows.select(*keys, F.col("__day").alias(day),
-                       *[F.when(own, F.col(c)).alias(c) for c in DAILY_MEASURES[:-1]],
-                       F.when(own, F.col("precip_sum")).otherwise(F.lit(0.0)).alias("precip_sum"),
-                       F.when(own, F.col("n_obs")).otherwise(F.lit(0)).cast("long").alias("n_obs"))
+    # Empty days: n_obs 0, precip_sum 0.0, every mean and extreme NULL.
+    out = densify_days(agg, keys, day, fill={"precip_sum": 0.0, "n_obs": 0})
+    return out.select(*keys, day, *DAILY_MEASURES, F.col("n_obs").cast("long").alias("n_obs"))
 
 
 def daily_observations_from(readings: DataFrame, zones: DataFrame) -> DataFrame:
