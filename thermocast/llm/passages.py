@@ -6,14 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermocast.llm.words import SLICE_BYTES, powers
+from thermocast.llm.words import powers
 from thermocast.llm.workspace import Workspace, packed, read_table, unpacked
 
 GRAM = 24
+#: Bytes that a task works on at a time, unless one text or one anchor has more.
+SLICE = 1 << 19
 #: Low bits that hold a place in a text; no text has more bytes.
 PLACE = np.uint64((1 << 31) - 1)
 #: Bits of the filter that tells which anchors occur again; more repeats only make it prune less.
@@ -57,11 +60,11 @@ def anchor_runs(texts: list[bytes], width: int) -> tuple[bytes, np.ndarray, np.n
 
 
 def batches_of(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of texts of about ``SLICE_BYTES``, each with the number of its first row."""
+    """Runs of texts of about ``SLICE``, each with the number of its first row."""
     part, size, begin = [], 0, 0
     for row, text in enumerate(batch.column("body").cast(pa.binary())):
         text = text.as_py()
-        if part and size + len(text) > SLICE_BYTES:
+        if part and size + len(text) > SLICE:
             yield begin, part
             part, size, begin = [], 0, row
         part.append(text)
@@ -81,9 +84,14 @@ def _anchor_lister(width: int):
     return read
 
 
+def segments(anchor: np.ndarray, ids: np.ndarray, ties: np.ndarray, start: np.ndarray, size: np.ndarray, pieces: list) -> pa.RecordBatch:
+    columns = [*map(pa.array, (anchor, ids, ties, start, size)), pa.array(pieces, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "id", "tie", "start", "size", "piece"])
+
+
 def _segment_reader(shared, width: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes around anchors that may occur again."""
+        """The bytes around anchors that may occur again; without bytes, what is known to be gone."""
         bits = shared.value
         for batch in batches:
             ids, ties = batch.column("id").to_numpy(), batch.column("tie").to_numpy()
@@ -92,38 +100,69 @@ def _segment_reader(shared, width: int):
                 cell = (found & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
                 again = np.flatnonzero(bits[cell >> 3] >> (cell & 7).astype(np.uint8) & 1)
                 begins = np.cumsum([0, *map(len, part)])
-                rows = begin + owner[again]
-                pieces = [joined[a:b + width] for a, b in zip(first[again].tolist(), last[again].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[again].view(np.int64)), pa.array(ids[rows]), pa.array(ties[rows]), pa.array(first[again] - begins[owner[again]]),
-                     pa.array(pieces, pa.binary())], ["anchor", "id", "tie", "start", "piece"])
+                rows, owner, first = begin + owner[again], owner[again], first[again]
+                start, size = first - begins[owner], last[again] - first + width
+                pieces = [joined[a:a + n] for a, n in zip(first.tolist(), size.tolist())]
+                # Of equal pieces here, only the earliest travels; the others are known to be gone.
+                seen: set[bytes] = set()
+                copy = np.zeros(len(pieces), bool)
+                for k in np.lexsort((start, ties[rows], ids[rows])).tolist():
+                    copy[k] = pieces[k] in seen
+                    seen.add(pieces[k])
+                fresh = np.flatnonzero(~copy)
+                yield segments(found[again][fresh].view(np.int64), ids[rows[fresh]], ties[rows[fresh]], start[fresh], size[fresh], [pieces[k] for k in fresh])
+                row, low, high = rows[copy], start[copy], (start + size)[copy]
+                apart = np.ones(len(row) + 1, bool)
+                apart[1:-1] = (row[1:] != row[:-1]) | (low[1:] > high[:-1])
+                row, low, high = row[apart[:-1]], low[apart[:-1]], high[apart[1:]]
+                yield segments(ids[row] * 0x9E3779B1 + low, ids[row], ties[row], low, high - low, [None] * len(row))
 
     return read
 
 
-def repeated_windows(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where strings of ``width`` bytes also start earlier: piece numbers, and the bytes they cover, from and to."""
-    joined = b"".join(pieces)
-    codes = np.frombuffer(joined, np.uint8)
+def window_hashes(pieces: list[bytes], width: int) -> np.ndarray:
+    """A hash of each string of ``width`` bytes, piece by piece."""
+    codes = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    begins = np.cumsum(sizes) - sizes
     up, down = powers(len(codes))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * up, dtype=np.uint64)))
-    piece = np.repeat(np.arange(len(pieces)), sizes - width + 1)
-    at = np.arange(len(piece)) + piece * (width - 1)
-    keys = (sums[at + width] - sums[at]) * down[at]
+    at = np.arange((sizes - width + 1).sum()) + np.repeat(np.arange(len(pieces)) * (width - 1), sizes - width + 1)
+    return (sums[at + width] - sums[at]) * down[at]
+
+
+def repeated_windows(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings of ``width`` bytes also start earlier: piece numbers, and the bytes they cover, from and to.
+
+    Pieces come in order and have at least ``width`` bytes. They are hashed a few at a time, so
+    that only one number for each string stays in memory.
+    """
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    cuts = np.unique(np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), SLICE // 2)))
+    keys = np.concatenate([window_hashes(pieces[a:b], width) for a, b in zip(cuts, [*cuts[1:], len(pieces)])])
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes - width + 1)
     order = np.argsort(keys, kind="stable")
-    same = np.zeros(len(keys), bool)
-    same[1:] = keys[order[1:]] == keys[order[:-1]]
-    again = np.zeros(len(keys), bool)
-    again[order[same]] = True
-    fresh = again.copy()
-    fresh[1:] &= ~(again[:-1] & (piece[1:] == piece[:-1]))
-    stop = again.copy()
-    stop[:-1] &= ~(again[1:] & (piece[1:] == piece[:-1]))
-    first, last = np.flatnonzero(fresh), np.flatnonzero(stop)
+    again = np.zeros(len(keys) + 2, bool)
+    again[order[1:][keys[order[1:]] == keys[order[:-1]]] + 1] = True
+    new = np.ones(len(keys) + 1, bool)
+    new[1:-1] = piece[1:] != piece[:-1]
+    first = np.flatnonzero(again[1:-1] & (new[:-1] | ~again[:-2]))
+    last = np.flatnonzero(again[1:-1] & (new[1:] | ~again[2:]))
     owner = piece[first]
-    return owner, at[first] - begins[owner], at[last] - begins[owner] + width
+    begins = np.cumsum(sizes - width + 1) - (sizes - width + 1)
+    return owner, first - begins[owner], last - begins[owner] + width
+
+
+def parts_of(table: pa.Table) -> Iterator[pa.Table]:
+    """Whole groups of one anchor, together as long as they stay small."""
+    anchor = table.column("anchor").to_numpy()
+    groups = np.append(np.flatnonzero(np.diff(anchor)) + 1, len(anchor))
+    total = np.cumsum(pc.fill_null(pc.binary_length(table.column("piece")), 0).to_numpy().astype(np.int64))
+    low = 0
+    for before, high in zip([0, *groups[:-1]], groups):
+        if before > low and total[high - 1] - (total[low - 1] if low else 0) > SLICE:
+            yield table.slice(low, before - low)
+            low = before
+    yield table.slice(low)
 
 
 def _repeat_finder(width: int):
@@ -135,17 +174,20 @@ def _repeat_finder(width: int):
             anchor = table.column("anchor").to_numpy()
             last = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
             if last:
-                yield repeats(table.slice(0, last))
+                yield from map(repeats, parts_of(table.slice(0, last)))
             kept = table.slice(last)
         if kept is not None and len(kept):
             yield repeats(kept)
 
     def repeats(table: pa.Table) -> pa.RecordBatch:
-        ids, ties, starts = (table.column(c).to_numpy() for c in ("id", "tie", "start"))
+        ids, ties, starts, sizes = (table.column(c).to_numpy() for c in ("id", "tie", "start", "size"))
+        held = table.column("piece").is_valid().to_numpy()
         order = np.lexsort((starts, ties, ids))
-        pieces = table.column("piece").take(pa.array(order)).to_pylist()
-        piece, low, high = repeated_windows(pieces, width)
-        at = order[piece]
+        order = order[held[order]]
+        piece, low, high = repeated_windows(table.column("piece").take(pa.array(order)).to_pylist(), width) if len(order) else [np.zeros(0, int)] * 3
+        known = np.flatnonzero(~held)
+        at = np.concatenate((order[piece], known))
+        low, high = np.concatenate((low, 0 * known)), np.concatenate((high, sizes[known]))
         return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ties[at]), pa.array(starts[at] + low), pa.array(starts[at] + high)],
                                           ["id", "tie", "low", "high"])
 
@@ -193,8 +235,8 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100) -> DataFrame:
     for part in filled.collect():
         bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
     shared = spark.sparkContext.broadcast(bits.ravel())
-    segments = texts.mapInArrow(_segment_reader(shared, width), "anchor long, id long, tie int, start long, piece binary")
-    gone = (segments.repartition("anchor").sortWithinPartitions("anchor")
+    pieces = texts.mapInArrow(_segment_reader(shared, width), "anchor long, id long, tie int, start long, size long, piece binary")
+    gone = (pieces.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_repeat_finder(width), "id long, tie int, low long, high long")
             .groupBy("id", "tie").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high")))
     gone = work.save(gone, "gone")
