@@ -41,15 +41,13 @@ def length_violations_from(responses: DataFrame) -> DataFrame:
 def archive_length_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every archive array whose length differs from its time index.
 
-    With ``strict`` the returned plan fails at run time, naming the first violation, when any
-    row exists.
+    With ``strict``, raises ``ValueError`` naming one violation if there is any.
     """
     configure(spark)
     out = length_violations_from(read_table(spark, data_dir, "archive_responses"))
     if strict:
-        msg = F.format_string("archive response %d: %s has %d values, expected %d",
-                              "response_id", "variable", "actual", "expected")
-        out = out.withColumn("variable", F.raise_error(msg).cast("string"))
+        for r in out.take(1):
+            raise ValueError(f"archive response {r.response_id}: {r.variable} has {r.actual} values, expected {r.expected}")
     return out
 
 
@@ -61,8 +59,8 @@ def _is_valid() -> F.Column:
     return cond
 
 
-def archive_readings_from(responses: DataFrame) -> DataFrame:
-    """Cleaned hourly rows from valid responses; the latest fetch wins per station and instant."""
+def _archive_rows(responses: DataFrame) -> DataFrame:
+    """One row per value position of the valid responses, incomplete ones too."""
     valid = responses.where(_is_valid())
     arrays = [F.get(F.col("hourly.variables"), i) for i in range(len(ARCHIVE_VARIABLES))]
     zipped = valid.select("series_id", "response_id", "fetched_at", "hourly.time", "hourly.interval",
@@ -71,10 +69,15 @@ def archive_readings_from(responses: DataFrame) -> DataFrame:
     values = {m: nan_to_null(fields[m]) for m in ARCHIVE_VARIABLES[:-1]}
     values["precipitation"] = F.coalesce(values["precipitation"], F.lit(0.0))
     values["weather_code"] = whole_code(fields["weather_code"])
-    rows = zipped.select(
+    return zipped.select(
         "series_id", "response_id", "fetched_at",
         F.timestamp_seconds(F.col("time") + F.col("pos") * F.col("interval")).alias("ts"),
         *[v.alias(k) for k, v in values.items()])
+
+
+def archive_readings_from(responses: DataFrame) -> DataFrame:
+    """Cleaned hourly rows from valid responses; the latest fetch wins per station and instant."""
+    rows = _archive_rows(responses)
     cond = None
     for c in READING_COLUMNS:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
@@ -102,7 +105,7 @@ def run_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str) ->
     tz = latest_per_key(zones, ["series_id"], ["fetched_at", "response_id"], ["timezone"])
     write_local_csv(written.join(tz, "series_id", "inner"), f"{output_dir}/csv")
     return {"hourly": written, "quarantine": spark.read.parquet(f"{output_dir}/quarantine"),
-            "missing": missing_counts(written, READING_COLUMNS)}
+            "missing": missing_counts(_archive_rows(responses), READING_COLUMNS)}
 
 
 def location_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,15 +68,15 @@ def _band_value(daily: DataFrame) -> DataFrame:
     return daily.select("series_id", "day", F.expr("stack(2, 'tmax', tmax_f, 'tmin', tmin_f)").alias("measure", "v"))
 
 
-def band_probabilities_from(quotes: DataFrame, daily: DataFrame, lookback: int = 7) -> DataFrame:
-    """Normal-distribution price of each band from the previous ``lookback`` days.
+def band_probabilities_from(quotes: DataFrame, daily: DataFrame, lookback: int = 7, gap: int = 0) -> DataFrame:
+    """Normal-distribution price of each band from ``lookback`` days, up to ``gap`` days before its eve.
 
     Each contract day is expanded to its ``lookback`` preceding dates and equi-joined with the
     daily table, which keeps the range condition a hash join.
     """
     contracts = quotes.select("series_id", "event_day", "measure").distinct()
-    days = contracts.select("*", F.explode(F.sequence(F.date_sub("event_day", lookback),
-                                                      F.date_sub("event_day", 1))).alias("day"))
+    days = contracts.select("*", F.explode(F.sequence(F.date_sub("event_day", lookback + gap),
+                                                      F.date_sub("event_day", 1 + gap))).alias("day"))
     vals = days.join(_band_value(daily), ["series_id", "day", "measure"], "inner")
     stats = vals.groupBy("series_id", "event_day", "measure").agg(
         F.count("v").cast("int").alias("n_days"), F.avg("v").alias("mu"), F.stddev_samp("v").alias("sd"))

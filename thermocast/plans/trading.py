@@ -45,8 +45,11 @@ def positions_from(edges: DataFrame, probs: DataFrame, entry: float = 0.05, exit
     band_w = Window.partitionBy(*BAND).orderBy("quoted_at", "quote_id").rowsBetween(Window.unboundedPreceding, 0)
     strong = F.abs(F.col("edge")) >= entry
     weak = F.col("edge").isNull() | (F.abs(F.col("edge")) < exit_)
+    # An edge that has turned against the last entry closes the position until a new entry.
+    entered = F.last(F.when(strong, F.signum("edge")), ignorenulls=True).over(band_w)
+    q = q.withColumn("closing", weak | (~strong & (F.signum("edge") != entered)))
     last_entry = F.max(F.when(strong, F.col("quoted_at"))).over(band_w)
-    last_exit = F.max(F.when(weak, F.col("quoted_at"))).over(band_w)
+    last_exit = F.max(F.when(F.col("closing"), F.col("quoted_at"))).over(band_w)
     q = q.withColumn("open", last_entry.isNotNull() & (last_exit.isNull() | (last_entry > last_exit)))
     side = F.when(F.col("open") & (F.col("edge") > 0), "buy_yes").when(F.col("open") & (F.col("edge") < 0), "sell_yes")
     price = F.when(side == "buy_yes", F.col("yes_ask")).when(side == "sell_yes", F.col("yes_bid"))
@@ -69,11 +72,14 @@ def positions_from(edges: DataFrame, probs: DataFrame, entry: float = 0.05, exit
 
 
 def position_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sized band positions from model edges and forecast interval widths, with exposure caps."""
+    """Sized band positions from model edges and forecast interval widths, with exposure caps.
+
+    Quotes come from the day before the event, so the model's days end one day earlier.
+    """
     configure(spark)
     quotes = shared(read_table(spark, data_dir, "contract_quotes"))
     daily = daily_observations(spark, data_dir)
-    probs = shared(band_probabilities_from(quotes, daily))
+    probs = shared(band_probabilities_from(quotes, daily, gap=1))
     return positions_from(quote_edges_from(quotes, probs), probs)
 
 
@@ -120,6 +126,6 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     quotes = shared(read_table(spark, data_dir, "contract_quotes"))
     daily = daily_observations(spark, data_dir)
-    probs = shared(band_probabilities_from(quotes, daily))
+    probs = shared(band_probabilities_from(quotes, daily, gap=1))
     pos = shared(positions_from(quote_edges_from(quotes, probs), probs))
     return backtest_from(pos, contract_outcomes_from(quotes, daily))

@@ -50,14 +50,16 @@ def model_dir(spark: SparkSession, data_dir: str, name: str, spec: dict) -> str:
 
 
 def _listing(spark: SparkSession, folder: str) -> list:
-    """Names, sizes and modification times of the files below a folder (one level), so a model
+    """Names, sizes and modification times of the files below a folder (all levels), so a model
     stored for one version of the input is never reused for another."""
     fs, p = _fs_path(spark, folder)
     if not fs.exists(p):
         return []
     out = []
-    for st in fs.listStatus(p):
-        out.append([st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())])
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        out.append([st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())])
     return sorted(out)
 
 
