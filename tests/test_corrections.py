@@ -63,3 +63,24 @@ def test_the_eve_of_an_event_changes_no_trading_price(spark, sf001):
     without = daily.where(F.col("day") != event["event_day"] - dt.timedelta(days=1))
     prices = lambda table: sorted(map(str, markets.band_probabilities_from(quotes, table, gap=1).collect()))
     assert prices(daily) == prices(without)
+
+
+def test_a_correction_can_empty_a_month_of_the_streamed_tables(spark, tmp_dir):
+    """The later line of the same reading has no temperature. Both lines are made up."""
+    from thermocast.sources.tables import HOURLY_OBS_SCHEMA
+    from thermocast.streaming import incremental
+
+    line = {"series_id": "s1", "date": "2024-06-10 12:00:00-04:00", "temperature_2m": "70.1", "relative_humidity_2m": "50",
+            "dew_point_2m": "50.2", "precipitation": "0", "wind_speed_10m": "3", "apparent_temperature": "70", "weather_code": "3",
+            "source_file": "a", "ingested_at": dt.datetime(2024, 6, 10, 17)}
+    zones = spark.createDataFrame([("s1", "America/New_York")], "series_id string, timezone string")
+    clean = incremental.hourly_merge_handler(f"{tmp_dir}/hourly")
+    daily = incremental.daily_rollup_handler(f"{tmp_dir}/rollup", zones)
+    counts = []
+    for k, new in enumerate([{}, {"temperature_2m": "", "ingested_at": dt.datetime(2024, 6, 10, 18)}]):
+        row = line | new
+        batch = spark.createDataFrame([tuple(row[f.name] for f in HOURLY_OBS_SCHEMA)], HOURLY_OBS_SCHEMA)
+        clean(batch, k)
+        daily(batch, k)
+        counts.append((incremental.read_clean_table(spark, f"{tmp_dir}/hourly").count(), incremental.read_daily_table(spark, f"{tmp_dir}/rollup").count()))
+    assert counts == [(1, 1), (0, 0)]
