@@ -23,5 +23,5 @@ def test_train_then_forecast_next(spark, sf0001, capsys):
     record = capsys.readouterr().out
     assert '"target":"temperature_2m"' in record and '"n_estimators":2' in record
     path = hourly_model_path(spark, sf0001, settings=HOURLY.with_(n_estimators=2))
-    cli.main(["forecast-next", "--input", sf0001, "--model", path + "/model", "--features", path + "/features"])
+    cli.main(["forecast-next", "--input", sf0001, "--model", path, "--features", path + "/features"])
     assert "prediction" in capsys.readouterr().out

@@ -95,9 +95,8 @@ def main(argv=None) -> None:
         rolling_backtest(spark, args.input, args.target, args.blocks, BACKTEST, verbose=True)
     elif args.cmd == "forecast-next":
         from thermocast.plans.hourly_models import forecast_next
-        from thermocast.sources.models import load_feature_list, load_model
-        load_feature_list(spark, args.features)
-        forecast_next(spark, args.input, args.target, model=load_model(args.model)).show(truncate=False)
+        from thermocast.sources.models import load_model
+        forecast_next(spark, args.input, args.target, model=load_model(spark, args.model, args.features)).show(truncate=False)
     elif args.cmd == "clean":
         from thermocast.plans.hourly import run_hourly_clean
         out = run_hourly_clean(spark, args.input, args.output)

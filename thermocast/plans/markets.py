@@ -166,19 +166,17 @@ def market_return_model_from(table: DataFrame, settings=None, k: int = 5) -> Dat
     block i+1, so the last block is the final holdout and no prediction sees its own future.
     Missing surprises and the first lagged return count as no signal (0.0).
     """
-    from thermocast.operators.boosting import MARKET, numeric_pipeline, prepare
+    from thermocast.operators.boosting import MARKET, fit_trees
     from thermocast.operators.splits import day_blocks
 
     settings = settings or MARKET
     spark = table.sparkSession
-    prepare(spark)
     rows = table.na.fill(0.0, subset=["hdd_surprise", "cdd_surprise", "ret_lag1"])
     blocks = F.broadcast(day_blocks(rows.select(F.col("trade_day").alias("day")), k))
     rows = rows.join(blocks.withColumnRenamed("day", "trade_day"), "trade_day", "inner").persist()
     folds = [i for i in range(1, k)
              if not rows.where(F.col("block") <= i).isEmpty() and not rows.where(F.col("block") == i + 1).isEmpty()]
-    jobs = {i: (None, lambda i=i: numeric_pipeline(MARKET_FEATURES, "label_return", settings)
-                .fit(rows.where(F.col("block") <= i))) for i in folds}
+    jobs = {i: (None, lambda i=i: fit_trees(rows.where(F.col("block") <= i), MARKET_FEATURES, "label_return", settings)) for i in folds}
     models = _fit_unstored(jobs)
     out = None
     for i in folds:

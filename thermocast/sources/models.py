@@ -1,7 +1,7 @@
-"""Model store: fitted pipelines, ordered feature lists and a fit-once cache.
+"""Model store: fitted trees, ordered feature lists and a fit-once cache.
 
-Models are ``PipelineModel`` directories; the feature list is a small ``(position, feature)`` JSON
-table next to them, so the order never depends on a text file's header or blank lines.
+A model folder holds its trees as Parquet, one row each, which name their features, and the list of
+features as a small ``(position, feature)`` JSON table. A list in another order scores the same.
 """
 
 from __future__ import annotations
@@ -9,21 +9,30 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermocast.operators.boosting import TREE_SCHEMA, TreeModel, tree_model
 from thermocast.session import checkpoint_root
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType())])
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(spark: SparkSession, model: TreeModel, path: str) -> None:
+    trees = spark.createDataFrame(model.rows(), TREE_SCHEMA)
+    names = F.array(*[F.lit(f) for f in model.features])
+    named = trees.withColumn("feature", F.transform("feature", lambda place: F.get(names, place)))
+    named.coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+    save_feature_list(spark, model.features, f"{path}/features")
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, path: str, features: str | None = None) -> TreeModel:
+    """The model in ``path``, with the feature list stored there or in the folder ``features``."""
+    listed = load_feature_list(spark, features or f"{path}/features")
+    places = {name: place for place, name in enumerate(listed)}
+    trees = [t.asDict() for t in spark.read.parquet(f"{path}/trees").collect()]
+    return tree_model(listed, [t | {"feature": [places[f] for f in t["feature"]]} for t in trees])
 
 
 def save_feature_list(spark: SparkSession, features: list[str], path: str) -> None:
@@ -80,15 +89,15 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def fit_or_load(spark: SparkSession, path: str, fit) -> PipelineModel:
+def fit_or_load(spark: SparkSession, path: str, fit) -> TreeModel:
     """Load the model at ``path`` when complete; otherwise call ``fit()``, save it and mark it.
 
     Works on any Hadoop file system, so the store can live in the cluster's shared folder.
     """
     if model_exists(spark, path):
-        return load_model(path)
+        return load_model(spark, path)
     model = fit()
-    save_model(model, path)
+    save_model(spark, model, path)
     mark_complete(spark, path)
     return model
 
@@ -100,8 +109,7 @@ def json_table(spark: SparkSession, path: str) -> DataFrame:
 def fit_all(spark: SparkSession, jobs: dict, parallelism: int = 4) -> dict:
     """Fit or load several independent models at once: ``{key: (path, fit)}`` -> ``{key: model}``.
 
-    Each fit is a sequence of small Spark jobs whose cost is mostly scheduling, so independent
-    fits submitted from a few threads overlap almost perfectly on the cluster.
+    A fit of a small table keeps one core busy, so independent fits run side by side.
     """
     from concurrent.futures import ThreadPoolExecutor
 
