@@ -182,17 +182,18 @@ def grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], settings: Boo
         node, above = np.zeros(size, np.int64), None
         for depth in range(s.max_depth):
             n_nodes = 2 ** depth
-            # Right children hold what their parents hold and the left ones don't.
-            part = drawn if above is None else drawn[node[drawn] % 2 == 0]
+            # Only the smaller child of each node is counted; the other has the rest of its parent.
+            part = drawn if above is None else drawn[node[drawn] % 2 == smaller[node[drawn] >> 1]]
             base, weight = (node[part] >> (depth > 0)) * n_bins, slope[part]
             cells = max(1, n_nodes // 2) * n_bins
             sums = np.empty((2, len(columns), cells))
             for k, column in enumerate(columns):
-                cell = base + bins[column, part]
+                cell = base + bins[column].take(part)
                 sums[0, k], sums[1, k] = np.bincount(cell, weight, cells), np.bincount(cell, minlength=cells)
             sums = total(sums).reshape(2, len(columns), -1, n_bins)
             if above is not None:
-                sums = np.stack((sums, above - sums), axis=3).reshape(2, len(columns), n_nodes, n_bins)
+                left = np.where(smaller[:, None] == 0, sums, above - sums)
+                sums = np.stack((left, above - left), axis=3).reshape(2, len(columns), n_nodes, n_bins)
             above = sums
             (low, n_low), (whole, n_whole) = sums.cumsum(axis=3), sums.sum(axis=3, keepdims=True)
             high, n_high = whole - low, n_whole - n_low
@@ -202,6 +203,7 @@ def grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], settings: Boo
             best, each = better.argmax(axis=1), np.arange(n_nodes)
             useful = better[each, best] > 1e-9
             k, cut = best // n_bins, np.where(useful, best % n_bins, n_bins - 1)
+            smaller = (n_low[k, each, cut] > n_high[k, each, cut]).astype(np.int64)
             at = slice(n_nodes - 1, 2 * n_nodes - 1)
             feature[at], gain[at] = columns[k], np.where(useful, better[each, best], 0)
             threshold[at] = np.where(useful, limits[columns[k], cut], np.inf)
