@@ -6,17 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermocast.llm.suffixes import repeats
 from thermocast.llm.words import powers
 from thermocast.llm.workspace import Workspace, packed, read_table, unpacked
 
 GRAM = 24
-#: Bytes that a task works on at a time, unless one text or one anchor has more.
+#: Bytes of text that a task reads at a time, unless one text has more.
 SLICE = 1 << 19
+#: Bytes whose suffixes are sorted together, unless one anchor has more.
+SHARD = 1 << 24
 #: Low bits that hold a place in a text; no text has more bytes.
 PLACE = np.uint64((1 << 31) - 1)
 #: Bits of the filter that tells which anchors occur again; more repeats only make it prune less.
@@ -120,74 +122,53 @@ def _segment_reader(shared, width: int):
     return read
 
 
-def window_hashes(pieces: list[bytes], width: int) -> np.ndarray:
-    """A hash of each string of ``width`` bytes, piece by piece."""
-    codes = np.frombuffer(b"".join(pieces), np.uint8)
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    up, down = powers(len(codes))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * up, dtype=np.uint64)))
-    at = np.arange((sizes - width + 1).sum()) + np.repeat(np.arange(len(pieces)) * (width - 1), sizes - width + 1)
-    return (sums[at + width] - sums[at]) * down[at]
+def repeated_runs(pieces: list[bytes], width: int, folder: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings of ``width`` bytes also start in an earlier piece: piece numbers, and the bytes they cover, from and to."""
+    again = np.concatenate(([False], repeats(pieces, width, folder), [False]))
+    edges = np.flatnonzero(again[1:] != again[:-1])
+    first, last = edges[::2], edges[1::2]
+    begins = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+    owner = np.searchsorted(begins, first, side="right") - 1
+    return owner, first - begins[owner], last - begins[owner] + width - 1
 
 
-def repeated_windows(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where strings of ``width`` bytes also start earlier: piece numbers, and the bytes they cover, from and to.
-
-    Pieces come in order and have at least ``width`` bytes. They are hashed a few at a time, so
-    that only one number for each string stays in memory.
-    """
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    cuts = np.unique(np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), SLICE // 2)))
-    keys = np.concatenate([window_hashes(pieces[a:b], width) for a, b in zip(cuts, [*cuts[1:], len(pieces)])])
-    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes - width + 1)
-    order = np.argsort(keys, kind="stable")
-    again = np.zeros(len(keys) + 2, bool)
-    again[order[1:][keys[order[1:]] == keys[order[:-1]]] + 1] = True
-    new = np.ones(len(keys) + 1, bool)
-    new[1:-1] = piece[1:] != piece[:-1]
-    first = np.flatnonzero(again[1:-1] & (new[:-1] | ~again[:-2]))
-    last = np.flatnonzero(again[1:-1] & (new[1:] | ~again[2:]))
-    owner = piece[first]
-    begins = np.cumsum(sizes - width + 1) - (sizes - width + 1)
-    return owner, first - begins[owner], last - begins[owner] + width
-
-
-def parts_of(table: pa.Table) -> Iterator[pa.Table]:
-    """Whole groups of one anchor, together as long as they stay small."""
-    anchor = table.column("anchor").to_numpy()
-    groups = np.append(np.flatnonzero(np.diff(anchor)) + 1, len(anchor))
-    total = np.cumsum(pc.fill_null(pc.binary_length(table.column("piece")), 0).to_numpy().astype(np.int64))
-    low = 0
-    for before, high in zip([0, *groups[:-1]], groups):
-        if before > low and total[high - 1] - (total[low - 1] if low else 0) > SLICE:
-            yield table.slice(low, before - low)
-            low = before
-    yield table.slice(low)
-
-
-def _repeat_finder(width: int):
+def _repeat_finder(width: int, folder: str | None):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by anchor; the rows of the last anchor of a batch wait for the next."""
-        kept = None
+        """Rows come sorted by anchor. They are taken a shard at a time; the last anchor of one waits for the next."""
+        held, size, limit = [], 0, SHARD
         for batch in batches:
-            table = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
+            held.append(batch)
+            size += batch.nbytes
+            if size < limit:
+                continue
+            table = pa.Table.from_batches(held)
             anchor = table.column("anchor").to_numpy()
-            last = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
+            last = int(np.searchsorted(anchor, anchor[-1]))
             if last:
-                yield from map(repeats, parts_of(table.slice(0, last)))
-            kept = table.slice(last)
-        if kept is not None and len(kept):
-            yield repeats(kept)
-
-    def repeats(table: pa.Table) -> pa.RecordBatch:
-        ids, ties, starts, sizes = (table.column(c).to_numpy() for c in ("id", "tie", "start", "size"))
-        held = table.column("piece").is_valid().to_numpy()
-        order = np.lexsort((starts, ties, ids))
-        order = order[held[order]]
-        piece, low, high = repeated_windows(table.column("piece").take(pa.array(order)).to_pylist(), width) if len(order) else [np.zeros(0, int)] * 3
-        known = np.flatnonzero(~held)
-        at = np.concatenate((order[piece], known))
-        low, high = np.concatenate((low, 0 * known)), np.concatenate((high, sizes[known]))
+                yield shard(table.slice(0, last))
+            held = table.slice(last).to_batches()
+            size = sum(part.nbytes for part in held)
+            limit = max(SHARD, 2 * size)
+        if held:
+            yield shard(pa.Table.from_batches(held))
+
+    def shard(table: pa.Table) -> pa.RecordBatch:
+        anchor, ids, ties, starts, sizes = (table.column(c).to_numpy() for c in ("anchor", "id", "tie", "start", "size"))
+        pieces = table.column("piece").to_pylist()
+        # Whole copies of an earlier piece are gone. What is left of an anchor is sorted if it has several pieces.
+        seen: set[bytes] = set()
+        fresh, known = [], []
+        for k in np.lexsort((starts, ties, ids)).tolist():
+            (known if pieces[k] is None or pieces[k] in seen else fresh).append(k)
+            if pieces[k] is not None:
+                seen.add(pieces[k])
+        fresh, known = np.array(fresh, np.int64), np.array(known, np.int64)
+        _, group, count = np.unique(anchor[fresh], return_inverse=True, return_counts=True)
+        fresh = fresh[count[group] > 1]
+        at, low, high = known, 0 * known, sizes[known]
+        if len(fresh):
+            piece, first, last = repeated_runs([pieces[k] for k in fresh.tolist()], width, folder)
+            at, low, high = np.concatenate((at, fresh[piece])), np.concatenate((low, first)), np.concatenate((high, last))
         return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ties[at]), pa.array(starts[at] + low), pa.array(starts[at] + high)],
                                           ["id", "tie", "low", "high"])
 
@@ -220,6 +201,9 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100) -> DataFrame:
 
     Strings are dealt out by an anchor, the smallest hash of ``GRAM`` bytes in them, so equal
     strings meet wherever they stand. Only text around anchors that occur again is sent there.
+    Tasks sort the suffixes of what they receive by induction, and neighbours in that order that
+    share ``width`` bytes are repeats. Long queues of suffixes lie in the shared checkpoint folder
+    if it is mounted as a path, else in memory.
 
     A null text has no bytes. Rows without ``doc_id`` come last. Of rows that repeat an id, those
     with other texts are compared in a fixed order, and identical rows count as one document.
@@ -235,9 +219,10 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100) -> DataFrame:
     for part in filled.collect():
         bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
     shared = spark.sparkContext.broadcast(bits.ravel())
+    folder = None if "://" in work.root else work.root
     pieces = texts.mapInArrow(_segment_reader(shared, width), "anchor long, id long, tie int, start long, size long, piece binary")
     gone = (pieces.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(_repeat_finder(width), "id long, tie int, low long, high long")
+            .mapInArrow(_repeat_finder(width, folder), "id long, tie int, low long, high long")
             .groupBy("id", "tie").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high")))
     gone = work.save(gone, "gone")
     cut = rows.join(gone, ["id", "tie"], "left").select("row", _cut("body", "low", "high").alias("cut"))
