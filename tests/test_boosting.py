@@ -1,5 +1,7 @@
 """Boosted trees against plain expectations, and the model jobs with few trees."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,28 @@ def test_daily_model_jobs(spark, sf0001):
     assert daily_models.walk_forward_refit(spark, sf0001, FEW).where("trunc(day, 'month') <> refit_month").isEmpty()
 
 
+def test_tomorrow_follows_the_newest_full_day(spark, sf0001):
+    got = {r.series_id: r for r in daily_models.tomorrow_extremes(spark, sf0001, FEW).collect()}
+    days = daily_models.daily_feature_days(daily_models.daily_observations(spark, sf0001)).na.drop(subset=daily_models.DAILY_FEATURES)
+    assert {s: r.day for s, r in got.items()} == {r[0]: r[1] for r in days.groupBy("series_id").agg(F.max("day")).collect()}
+    assert all((r.forecast_day - r.day).days == 1 for r in got.values())
+    holdout = daily_models.daily_holdout_from(daily_models.daily_feature_matrix(spark, sf0001))
+    model, _ = daily_models.extremes_models(spark, sf0001, holdout, FEW)
+    for row in model.transform(days, "tmax").collect():
+        if row.day == got[row.series_id].day:
+            assert row.tmax == got[row.series_id].tmax_pred
+
+
+def test_rain_chances_lie_beside_what_happened(spark, sf0001):
+    chances = daily_models.next_day_rain_chance(spark, sf0001, FEW)
+    rows = chances.collect()
+    rain = {(r.series_id, r.day): r.precip_sum for r in daily_models.daily_observations(spark, sf0001).collect()}
+    assert rows and all(0 <= r.rain_prob <= 1 for r in rows)
+    assert all(r.rain_true == int((rain[r.series_id, r.day + timedelta(1)] or 0) > 0) for r in rows)
+    score = daily_models.rain_scores(chances).first()
+    assert score.rain_prob_brier == pytest.approx(sum((r.rain_prob - r.rain_true) ** 2 for r in rows) / len(rows))
+
+
 def test_hourly_model_jobs(spark, sf0001):
     few = HOURLY.with_(n_estimators=2, max_depth=2)
     record = hourly_models.train_evaluate(spark, sf0001, settings=few).first()

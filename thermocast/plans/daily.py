@@ -71,11 +71,10 @@ def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_observations_from(hourly_clean(spark, data_dir), station_zones(spark, data_dir))
 
 
-def daily_features_from(daily: DataFrame, years: int = 10) -> DataFrame:
-    """The 28 daily features and next-day Tmax/Tmin labels over each series' trailing years.
+def daily_feature_days(daily: DataFrame, years: int = 10) -> DataFrame:
+    """The 28 daily features and next-day Tmax/Tmin labels over each series' trailing years, with gaps as NULL.
 
-    The trailing cut runs before any window, so no feature looks before it. Rows with any NULL
-    are dropped: an empty day removes itself and both neighbours.
+    The trailing cut runs before any window, so no feature looks before it.
     """
     last = Window.partitionBy("series_id")
     kept = (daily.withColumn("__last", F.max("day").over(last))
@@ -90,8 +89,12 @@ def daily_features_from(daily: DataFrame, years: int = 10) -> DataFrame:
         cols[f"rain_roll{n}"] = prior_rolling_sum(w, "precip_sum", n)
     cols.update(calendar_columns("day"))
     out = kept.select("series_id", "day", *DAILY_MEASURES, *[v.alias(k) for k, v in cols.items()])
-    out = out.select("series_id", "day", *DAILY_FEATURES, *DAILY_LABELS)
-    return out.na.drop("any")
+    return out.select("series_id", "day", *DAILY_FEATURES, *DAILY_LABELS)
+
+
+def daily_features_from(daily: DataFrame, years: int = 10) -> DataFrame:
+    """Days whose features and labels are all there: an empty day removes itself and both neighbours."""
+    return daily_feature_days(daily, years).na.drop("any")
 
 
 def daily_feature_matrix(spark: SparkSession, data_dir: str, years: int = 10) -> DataFrame:
