@@ -261,3 +261,13 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[k]["kept"] == (got[k]["component_id"] == k) for k in range(len(rows)))
     assert all((got[10_000 + k]["n_links"], got[10_000 + k]["component_id"]) == (0, 10_000 + k) for k in range(len(odd)))
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_large_clusters_of_near_vectors_are_all_linked(spark):
+    rng = np.random.default_rng(5)
+    rows = np.repeat(rng.normal(size=(14, 32)), 100, axis=0) + rng.normal(scale=0.1, size=(1400, 32))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in embeddings.near_vectors(frame).collect()}
+    unit = embeddings.unit(rows)
+    assert [got[k]["n_links"] for k in range(1400)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert [got[k]["component_id"] for k in range(1400)] == [k // 100 * 100 for k in range(1400)]

@@ -69,17 +69,45 @@ def prune(points: np.ndarray) -> np.ndarray:
     return np.where(kept, near, -1)
 
 
-def search(points: np.ndarray, near: list[np.ndarray], queries: np.ndarray, least: float) -> np.ndarray:
+def smallest_reached(a: np.ndarray, b: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """``low`` after the links from ``a`` to ``b``: for each point, the smallest one that it is joined to."""
+    while (low[a] != low[b]).any():
+        least = np.minimum(low[a], low[b])
+        np.minimum.at(low, low[a], least)
+        np.minimum.at(low, low[b], least)
+        low = low[low]
+    return low
+
+
+def join_parts(points: np.ndarray, near: list[np.ndarray], least: float) -> int:
+    """Link the medoid to one point of each part of the graph that holds near copies; returns the medoid.
+
+    A part is what links of ``least`` or more join. A large cluster has all its links inside, so
+    without this no search would enter it.
+    """
+    medoid = int((points @ points.mean(axis=0)).argmax())
+    a, b = np.repeat(np.arange(len(near)), [len(x) for x in near]), np.concatenate(near)
+    close = np.concatenate([np.einsum("nd,nd->n", points[a[k:k + (1 << 17)]], points[b[k:k + (1 << 17)]]) >= least for k in range(0, len(a), 1 << 17)] or [a > 0])
+    part = smallest_reached(a[close], b[close], np.arange(len(points)))
+    while (part != part[part]).any():
+        part = part[part]
+    near[medoid] = np.union1d(near[medoid], part[a[close]])
+    return medoid
+
+
+def search(points: np.ndarray, near: list[np.ndarray], medoid: int, asked: np.ndarray, least: float) -> np.ndarray:
     """(query, point) pairs that alike by ``least`` or more: greedy from the medoid, then outward in range.
 
-    ``near`` has the neighbours of each point. Each round opens the best unopened points of
-    every query; a query ends when none of its ``BEAM`` best, and nothing in range, is left.
+    ``near`` has the neighbours of each point, ``asked`` the points that are queries; each also starts
+    from itself. Each round opens the best unopened points of every query; a query ends when none of
+    its ``BEAM`` best, and nothing in range, is left.
     """
     flat, sizes = np.concatenate(near), np.fromiter(map(len, near), np.int64, len(near))
     begins = np.cumsum(sizes) - sizes
-    medoid = int((points @ points.mean(axis=0)).argmax())
+    queries = points[asked]
     alike = np.full((len(queries), len(points)), -2.0, np.float32)
     alike[:, medoid] = queries @ points[medoid]
+    alike[np.arange(len(asked)), asked] = 1
     opened = np.zeros(alike.shape, bool)
     beam = min(BEAM, len(points)) - 1
     while True:
@@ -127,9 +155,10 @@ def _searcher(least: float):
             near = np.zeros(0, np.int64) if near is None else near
             at = order[np.minimum(np.searchsorted(nodes, near, sorter=order), len(nodes) - 1)]
             links.append(at[nodes[at] == near])
+        medoid = join_parts(points, links, least - 1e-4)
         counts, low = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         for start in range(0, len(nodes), 256):
-            a, b = search(points, links, points[start:start + 256], least - 1e-4).T
+            a, b = search(points, links, medoid, np.arange(start, min(start + 256, len(nodes))), least - 1e-4).T
             a = a + start
             sure = (a != b) & (np.einsum("nd,nd->n", exact[a], exact[b]) >= least)
             a, b = a[sure], b[sure]
@@ -138,11 +167,7 @@ def _searcher(least: float):
             first = np.where(common, shards[a], MOST_SHARDS).min(axis=1) == shard
             block = (own[a] != own[b]) | (p == q)
             np.add.at(counts, a[first & block], copies[b[first & block]])
-            while (low[a] != low[b]).any():
-                least_ = np.minimum(low[a], low[b])
-                np.minimum.at(low, low[a], least_)
-                np.minimum.at(low, low[b], least_)
-                low = low[low]
+            low = smallest_reached(a, b, low)
         while (low != low[low]).any():
             low = low[low]
         return pd.DataFrame({"node": nodes, "found": counts, "to": nodes[low]})
