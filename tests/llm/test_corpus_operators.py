@@ -12,6 +12,7 @@ import xxhash
 
 from thermocast.llm import decontamination, embeddings, lines, mixing, passages, personal_data, simhash, tokens, toxicity, warc
 from thermocast.llm.components import connected_components
+from thermocast.llm.words import find_words
 from thermocast.llm.workspace import Workspace
 
 LOWER = str.maketrans({chr(65 + k): chr(97 + k) for k in range(26)})
@@ -178,19 +179,38 @@ def test_toxic_passages_are_learned_and_found(spark, empty):
 
 
 def test_maximal_runs_match_the_recursive_definition():
-    """The best run, then the best on either side of it, and so on."""
-    def best_runs(scores, low, high):
-        sums = [(sum(scores[a:b]), a - b, a, b) for a in range(low, high) for b in range(a + 1, high + 1)]
+    """The best run, then the best on either side of it, and so on; a word that gains counts once in a run."""
+    def best_runs(scores, names, low, high):
+        def total(a, b):
+            return sum(x for x in scores[a:b] if x <= 0) + sum({n: x for n, x in zip(names[a:b], scores[a:b]) if x > 0}.values())
+
+        sums = [(round(total(a, b), 9), -b, a) for a in range(low, high) for b in range(a + 1, high + 1)]
         if not sums or max(sums)[0] <= 0:
             return []
-        _, _, a, b = max(sums)
-        return best_runs(scores, low, a) + [(a, b - 1)] + best_runs(scores, b, high)
+        _, b, a = max(sums)  # of equal runs, the one that ends first and starts last
+        b = -b
+        return best_runs(scores, names, low, a) + [(a, b - 1, total(a, b))] + best_runs(scores, names, b, high)
 
     rng = np.random.default_rng(1)
-    for _ in range(100):
-        scores = rng.normal(-0.2, 1, 14)
-        found = toxicity.maximal_runs(np.flatnonzero(scores > 0), np.concatenate(([0], np.cumsum(scores))))
-        assert [(a, b) for a, b, _ in found] == best_runs(scores.tolist(), 0, len(scores))
+    for k in range(300):
+        names = np.arange(14) if k < 100 else rng.integers(0, 7, 14)
+        scores = rng.normal(-0.2, 1, 14)[names]
+        gains = np.flatnonzero(scores > 0)
+        found = toxicity.maximal_runs(gains, names[gains], scores[gains], np.concatenate(([0], np.cumsum(np.minimum(scores, 0)))))
+        true = best_runs(scores.tolist(), names.tolist(), 0, len(scores))
+        assert [(a, b) for a, b, _ in found] == [(a, b) for a, b, _ in true]
+        assert [s for *_, s in found] == pytest.approx([s for *_, s in true])
+
+
+def test_insults_count_again_in_a_later_passage():
+    """The words are made up; "grumbol" and the others stand for insults."""
+    insults = ["grumbol", "snarfle", "dribnok", "quazzit"]
+    calm = ["calm"] * 200
+    text = " ".join([w for insult in insults for w in [insult, *calm]] + insults + calm + insults)
+    model = toxicity.ToxicityModel(np.zeros(1 << toxicity.CELL_BITS, np.float32))
+    model.weights[toxicity.cells(find_words([" ".join(insults).encode()]))] = 3
+    runs = next(model.passages(find_words([text.encode()])))
+    assert [(a, b) for a, b, score in runs if score > 11] == [(804, 807), (1008, 1011)]
 
 
 def test_token_counts_match_the_tokenizer(docs, empty):

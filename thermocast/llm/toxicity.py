@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,18 +42,14 @@ class ToxicityModel:
 
     def passages(self, words: Words) -> Iterator[list[tuple[int, int, float]]]:
         """For each text, every maximal-scoring run of words: first, last, score."""
-        scores = self.weights[cells(words)].astype(np.float64)
+        cell = cells(words)
+        scores = self.weights[cell].astype(np.float64)
         gains = np.flatnonzero(scores > DRIFT)
-        # A word counts once in a text: repeating it says nothing new.
-        doc = np.searchsorted(words.first, gains, side="right")
-        once = np.unique(np.stack((doc, cells(words)[gains])), axis=1, return_index=True)[1]
-        scores[np.setdiff1d(gains, gains[once])] = 0
-        sums = np.concatenate(([0.0], np.cumsum(scores - DRIFT)))
-        gains = np.sort(gains[once])
+        sums = np.concatenate(([0.0], np.cumsum(np.where(scores > DRIFT, 0, scores) - DRIFT)))
         bounds = np.searchsorted(gains, words.first)
         for doc, first in enumerate(words.first[:-1].tolist()):
-            found = maximal_runs(gains[bounds[doc]:bounds[doc + 1]], sums)
-            yield [(a - first, b - first, score) for a, b, score in found]
+            own = gains[bounds[doc]:bounds[doc + 1]]
+            yield [(a - first, b - first, score) for a, b, score in maximal_runs(own, cell[own], scores[own], sums)]
 
     def evidence(self, best: float, n_words: int) -> float:
         """-log of the probability that the best passage of so many harmless words scores as high."""
@@ -67,25 +64,57 @@ def cells(words: Words) -> np.ndarray:
     return (words.hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def maximal_runs(gains: np.ndarray, sums: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring runs in linear time, from the positions that raise the running sum.
+def maximal_runs(gains: np.ndarray, names: np.ndarray, worth: np.ndarray, sums: np.ndarray) -> list[tuple[int, int, float]]:
+    """The best-scoring run of words, then the best on either side of it, and so on: first, last, score.
 
-    ``sums`` has the sum before each position. A run takes in the nearest earlier one that starts
-    lower, as long as that one ends lower too.
+    ``gains`` are the positions of words that raise a score, with their names and what they are
+    worth; ``sums`` has what all words before each position cost. A name counts once in a run, as
+    repeating it there says nothing new, and again in any other run.
     """
-    runs: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, first, last, nearest that starts lower
-    for at in gains.tolist():
-        low, high, first = sums[at], sums[at + 1], at
-        while True:
-            near = len(runs) - 1
-            while near >= 0 and runs[near][0] >= low:
-                near = runs[near][4]
-            if near < 0 or runs[near][1] >= high:
-                break
-            low, first = runs[near][0], runs[near][2]
-            del runs[near:]
-        runs.append((low, high, first, at, near))
-    return [(first, last, float(high - low)) for low, high, first, last, _ in runs]
+    at, names, worth = gains.tolist(), names.tolist(), worth.tolist()
+    before, after = sums[gains].tolist(), sums[gains + 1].tolist()
+    runs, rest = [], [(0, len(at))]
+    while rest:
+        low, stop = rest.pop()
+        best, first, last = 0.0, stop, stop
+        # Starts that may still lead to the best run. Each scores more than the next one, by ``leads``:
+        # a later start that scores as much stays ahead, since what it gains is never less.
+        starts: list[int] = []
+        leads: list[float] = []
+        top = bottom = 0.0  # scores of the first and last start, without the costs up to here
+        seen: dict[int, int] = {}
+        for k in range(low, stop):
+            while starts and bottom <= -before[k]:
+                starts.pop()
+                bottom += leads.pop() if leads else 0.0
+            if starts:
+                leads.append(bottom + before[k])
+            else:
+                top = -before[k]
+            starts.append(k)
+            bottom = worth[k] - before[k]
+            new = bisect_right(starts, seen.get(names[k], -1))  # the starts after the name's last use gain by it
+            seen[names[k]] = k
+            if new:
+                leads[new - 1] -= worth[k]
+            else:
+                top += worth[k]
+            while new and leads[new - 1] <= 1e-9:
+                new -= 1
+                lead = leads.pop(new)
+                starts.pop(new)
+                if new:
+                    leads[new - 1] += lead
+                else:
+                    top -= lead
+            if starts[0] > last:
+                break  # no better run can overlap the best one any more
+            if top + after[k] > best + 1e-9:
+                best, first, last = top + after[k], starts[0], k
+        if best > 0:
+            runs.append((at[first], at[last], best))
+            rest += [(low, first), (last + 1, stop)]
+    return sorted(runs)
 
 
 @F.arrow_udf(LongType())
