@@ -291,3 +291,12 @@ def test_large_clusters_of_near_vectors_are_all_linked(spark):
     unit = embeddings.unit(rows)
     assert [got[k]["n_links"] for k in range(1400)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
     assert [got[k]["component_id"] for k in range(1400)] == [k // 100 * 100 for k in range(1400)]
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(6)
+    rows = [v.tolist() for size, n in ((16, 40), (24, 12)) for v in np.repeat(rng.normal(size=(n // 2, size)), 2, axis=0) + rng.normal(scale=1e-3, size=(n, size))]
+    rows += [[2.0], [2.0]]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in embeddings.near_vectors(frame).collect()}
+    assert [(got[k]["n_links"], got[k]["component_id"]) for k in range(len(rows))] == [(1, k // 2 * 2) for k in range(len(rows))]

@@ -130,7 +130,7 @@ def search(points: np.ndarray, near: list[np.ndarray], medoid: int, asked: np.nd
 def _build(frame: pd.DataFrame) -> pd.DataFrame:
     """The pruned links of one group, in both directions."""
     if len(frame) < 2:
-        return pd.DataFrame({"node": [], "near": []})
+        return pd.DataFrame({"node": np.zeros(0, np.int64), "near": np.zeros(0, object)})
     nodes = frame["node"].to_numpy()
     near = prune(unit(np.stack(frame["vector"].to_numpy())).astype(np.float32))
     row, column = np.nonzero(near >= 0)
@@ -175,41 +175,62 @@ def _searcher(least: float):
     return find
 
 
-def deal(points: DataFrame, centres: np.ndarray, overlap: int, work: Workspace) -> DataFrame:
-    """Copy each vector to the shards of its nearest centres, and cut large shards into pairs of blocks."""
-    shared = points.sparkSession.sparkContext.broadcast(centres.astype(np.float32))
-    width = min(overlap, len(centres))
+def centres_by_size(points: DataFrame) -> dict[int, np.ndarray]:
+    """Shard centres for each vector length that fills more than one shard."""
+    centres = {}
+    for size, n in points.groupBy("size").count().where(F.col("count") >= 2 * SHARD_ROWS).collect():
+        sample = points.where(F.col("size") == size).orderBy("h1", "h2").limit(CENTRE_ROWS).select("vector").toPandas()
+        centres[size] = find_centres(unit(np.stack(sample["vector"].to_numpy())), min(MOST_SHARDS, n // SHARD_ROWS)).astype(np.float32)
+    return centres
+
+
+def deal(points: DataFrame, centres: dict[int, np.ndarray], overlap: int, work: Workspace) -> DataFrame:
+    """Copy each vector to the shards of its nearest centres, and cut large shards into pairs of blocks.
+
+    Each vector length has shards of its own.
+    """
+    shared = points.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<int>")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            vectors = unit(np.stack(batch.to_numpy(zero_copy_only=False))).astype(np.float32) if len(batch) else np.zeros((0, shared.value.shape[1]))
-            best = np.argpartition(-(vectors @ shared.value.T), width - 1, axis=1)[:, :width]
-            yield pa.array(list(best.astype(np.int32)), pa.list_(pa.int32()))
+            vectors, sizes = batch.to_numpy(zero_copy_only=False), batch.value_lengths().to_numpy(zero_copy_only=False)
+            found = [np.zeros(1, np.int32)] * len(batch)
+            for size in np.intersect1d(sizes, list(shared.value)).tolist():
+                at, around = np.flatnonzero(sizes == size), shared.value[size]
+                width = min(overlap, len(around))
+                best = np.argpartition(-(unit(np.stack(vectors[at])).astype(np.float32) @ around.T), width - 1, axis=1)[:, :width]
+                for k, row in zip(at.tolist(), best.astype(np.int32)):
+                    found[k] = row
+            yield pa.array(found, pa.list_(pa.int32()))
 
     placed = work.save(points.withColumn("shards", nearest("vector")).withColumn("shard", F.explode("shards")), "placed")
-    blocks = placed.groupBy("shard").count().select("shard", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+    blocks = placed.groupBy("size", "shard").count().select("size", "shard", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    each = placed.join(F.broadcast(blocks), "shard").withColumn("own", own)
+    each = placed.join(F.broadcast(blocks), ["size", "shard"]).withColumn("own", own)
     return each.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "node", "vector", "copies", "shards", "shard", "own", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+        "node", "vector", "copies", "shards", "size", "shard", "own", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
 
 
 def audit(points: DataFrame, found: DataFrame, least: float) -> float:
     """Share of the links of ``AUDIT_ROWS`` vectors, taken by hash, that the search has found."""
-    asked = points.orderBy(F.xxhash64("node"), "node").limit(AUDIT_ROWS).select("node", "vector").toPandas()
-    shared = points.sparkSession.sparkContext.broadcast((asked["node"].to_numpy(), unit(np.stack(asked["vector"].to_numpy()))))
+    asked = points.orderBy(F.xxhash64("node"), "node").limit(AUDIT_ROWS).select("node", "vector", "size").toPandas()
+    shared = points.sparkSession.sparkContext.broadcast(
+        {size: (part["node"].to_numpy(), unit(np.stack(part["vector"].to_numpy()))) for size, part in asked.groupby("size")})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, queries = shared.value
-        total = np.zeros(len(nodes), np.int64)
+        total = {size: np.zeros(len(nodes), np.int64) for size, (nodes, _) in shared.value.items()}
         for batch in batches:
-            alike = queries @ unit(np.stack(batch.column("vector").to_numpy(zero_copy_only=False))).T >= least
-            alike &= nodes[:, None] != batch.column("node").to_numpy()[None]
-            total += alike @ batch.column("copies").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(total)], ["node", "there"])
-
-    there = points.select("node", "vector", "copies").mapInArrow(compare, "node long, there long").groupBy("node").agg(F.sum("there").alias("there"))
+            vectors, sizes = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("vector", "size"))
+            for size in np.intersect1d(sizes, list(total)).tolist():
+                at, (nodes, queries) = np.flatnonzero(sizes == size), shared.value[size]
+                alike = queries @ unit(np.stack(vectors[at])).T >= least
+                alike &= nodes[:, None] != batch.column("node").to_numpy()[at]
+                total[size] += alike @ batch.column("copies").to_numpy()[at]
+        for size, (nodes, _) in shared.value.items():
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(total[size])], ["node", "there"])
+
+    there = points.select("node", "vector", "copies", "size").mapInArrow(compare, "node long, there long").groupBy("node").agg(F.sum("there").alias("there"))
     seen = there.join(found.groupBy("node").agg(F.sum("found").alias("found")), "node", "left").agg(F.sum("there"), F.sum("found")).first()
     return (seen[1] or 0) / seen[0] if seen[0] else 1.0
 
@@ -223,7 +244,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     repeated with more overlap between shards.
 
     Vectors that are null, zero, empty or have null or non-finite components link with nothing, and
-    only vectors of the most common length are searched. A repeated id counts as another vector.
+    others only with vectors of their own length. A repeated id counts as another vector.
     """
     spark, work = vectors.sparkSession, Workspace(vectors.sparkSession, "vectors")
     value = F.col("embedding").cast("array<double>")
@@ -232,19 +253,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     rows = work.save(vectors.select("vec_id", F.when(F.coalesce(fine, F.lit(False)), F.col("embedding")).alias("vector"))
                      .withColumn("h1", F.xxhash64("vector")).withColumn("h2", F.xxhash64(F.lit("second hash"), "vector")), "rows")
     there = rows.where("vector IS NOT NULL AND vec_id IS NOT NULL")
-    sizes = there.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    if not sizes:
+    points = work.save(there.groupBy("h1", "h2").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+                       .withColumn("size", F.size("vector")), "points")
+    if points.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    points = work.save(there.where(F.size("vector") == sizes[0]["size"]).groupBy("h1", "h2")
-                       .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "points")
-    n = points.count()
-    sample = points.orderBy(F.col("h1"), "h2").limit(CENTRE_ROWS).select("vector").toPandas()
-    centres = find_centres(unit(np.stack(sample["vector"].to_numpy())), min(MOST_SHARDS, max(1, n // SHARD_ROWS)))
+    centres = centres_by_size(points)
     for overlap in (OVERLAP, 2 * OVERLAP, 4 * OVERLAP):
         dealt = work.save(deal(points, centres, overlap, work), "dealt")
-        built = dealt.groupBy("shard", "p", "q").applyInPandas(_build, "node long, near array<long>")
+        built = dealt.groupBy("size", "shard", "p", "q").applyInPandas(_build, "node long, near array<long>")
         graph = work.save(built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
-        found = work.save(dealt.join(graph, "node", "left").groupBy("shard", "p", "q")
+        found = work.save(dealt.join(graph, "node", "left").groupBy("size", "shard", "p", "q")
                           .applyInPandas(_searcher(least), "node long, found long, to long"), "found")
         if audit(points, found, least) >= LEAST_RECALL:
             break
