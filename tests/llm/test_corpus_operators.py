@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from thermocast.llm import decontamination, embeddings, lines, mixing, passages, personal_data, simhash, tokens, toxicity, warc
 from thermocast.llm.components import connected_components
@@ -300,3 +301,17 @@ def test_vectors_of_every_length_are_searched(spark):
     frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     got = {r["vec_id"]: r for r in embeddings.near_vectors(frame).collect()}
     assert [(got[k]["n_links"], got[k]["component_id"]) for k in range(len(rows))] == [(1, k // 2 * 2) for k in range(len(rows))]
+
+
+def test_lost_near_vectors_are_noticed(spark, monkeypatch):
+    """Only 4 of 204 vectors have links, and every vector gets a shard of its own."""
+    rows = np.random.default_rng(7).normal(size=(204, 32))
+    rows[200:] = rows[:1] + [[0.01 * k] + [0.0] * 31 for k in range(1, 5)]
+    rows[0] = -rows[0]
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    deal = embeddings.deal
+    monkeypatch.setattr(embeddings, "deal", lambda *args: deal(*args).withColumn("shard", F.col("node").cast("int")))
+    with pytest.raises(RuntimeError, match="finds only 0.0%"):
+        embeddings.near_vectors(frame)
+    found = spark.createDataFrame([(1, 900), (1, 100), (2, 0), (3, 1)], "node long, found long")
+    assert embeddings.recall(found, [(1, 1000), (2, 1), (3, 2), (4, 1)]) == pytest.approx(1.5 / 4)

@@ -23,8 +23,10 @@ CENTRE_ROWS = 20_000
 OVERLAP = 3
 #: Candidates, links kept by pruning, its slack, and the width of the greedy search.
 CANDIDATES, DEGREE, SLACK, BEAM = 48, 24, 1.2, 24
-#: Queries of the recall audit, and the recall below which a wider overlap is tried.
+#: Vectors with links that the recall audit looks for, and how many it compares with all others by then.
 AUDIT_ROWS = 200
+AUDIT_STEPS = (512, 2048, 8192)
+#: Recall below which a wider overlap is tried.
 LEAST_RECALL = 0.95
 
 
@@ -212,27 +214,51 @@ def deal(points: DataFrame, centres: dict[int, np.ndarray], overlap: int, work:
         "node", "vector", "copies", "shards", "size", "shard", "own", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
 
 
-def audit(points: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of ``AUDIT_ROWS`` vectors, taken by hash, that the search has found."""
-    asked = points.orderBy(F.xxhash64("node"), "node").limit(AUDIT_ROWS).select("node", "vector", "size").toPandas()
-    shared = points.sparkSession.sparkContext.broadcast(
-        {size: (part["node"].to_numpy(), unit(np.stack(part["vector"].to_numpy()))) for size, part in asked.groupby("size")})
+def true_links(points: DataFrame, least: float) -> list[tuple[int, int]]:
+    """Vectors that have links, drawn by hash, and how many each has by comparison with all others.
 
+    Draws until ``AUDIT_ROWS`` have links. The last of ``AUDIT_STEPS`` ends it where links are too
+    rare for that, as each draw reads the whole table.
+    """
+    drawn = points.orderBy(F.xxhash64("node"), "node").limit(AUDIT_STEPS[-1]).select("node", "vector", "size").toPandas()
+    linked: list[tuple[int, int]] = []
+    for low, high in zip((0, *AUDIT_STEPS), AUDIT_STEPS):
+        if len(linked) >= AUDIT_ROWS or low >= len(drawn):
+            break
+        asked = {size: (part["node"].to_numpy(), unit(np.stack(part["vector"].to_numpy()))) for size, part in drawn[low:high].groupby("size")}
+        counts = points.select("node", "vector", "copies", "size").mapInArrow(_comparer(points.sparkSession.sparkContext.broadcast(asked), least), "node long, there long")
+        linked += [tuple(r) for r in counts.groupBy("node").agg(F.sum("there")).collect()]
+    return linked
+
+
+def _comparer(shared, least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each query, how many of these vectors link with it, if any."""
         total = {size: np.zeros(len(nodes), np.int64) for size, (nodes, _) in shared.value.items()}
         for batch in batches:
-            vectors, sizes = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("vector", "size"))
+            vectors, sizes, own, copies = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("vector", "size", "node", "copies"))
             for size in np.intersect1d(sizes, list(total)).tolist():
-                at, (nodes, queries) = np.flatnonzero(sizes == size), shared.value[size]
-                alike = queries @ unit(np.stack(vectors[at])).T >= least
-                alike &= nodes[:, None] != batch.column("node").to_numpy()[at]
-                total[size] += alike @ batch.column("copies").to_numpy()[at]
+                nodes, queries = shared.value[size]
+                same = np.flatnonzero(sizes == size)
+                for low in range(0, len(same), 512):
+                    at = same[low:low + 512]
+                    query, point = np.nonzero(queries @ unit(np.stack(vectors[at])).T >= least)
+                    other = nodes[query] != own[at[point]]
+                    np.add.at(total[size], query[other], copies[at[point[other]]])
         for size, (nodes, _) in shared.value.items():
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(total[size])], ["node", "there"])
+            some = total[size] > 0
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(total[size][some])], ["node", "there"])
+
+    return compare
+
 
-    there = points.select("node", "vector", "copies", "size").mapInArrow(compare, "node long, there long").groupBy("node").agg(F.sum("there").alias("there"))
-    seen = there.join(found.groupBy("node").agg(F.sum("found").alias("found")), "node", "left").agg(F.sum("there"), F.sum("found")).first()
-    return (seen[1] or 0) / seen[0] if seen[0] else 1.0
+def recall(found: DataFrame, linked: list[tuple[int, int]]) -> float:
+    """The share of its true links that the search found for a vector, on average over ``linked``."""
+    if not linked:
+        return 1.0
+    known = found.sparkSession.createDataFrame(linked, "node long, there long")
+    each = known.join(found.groupBy("node").agg(F.sum("found").alias("found")), "node", "left")
+    return each.agg(F.avg(F.coalesce("found", F.lit(0)) / F.col("there"))).first()[0]
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -241,7 +267,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     Links join vectors whose cosine, in double precision, is ``least`` or more; ``component_id`` is
     the smallest id that links reach. Equal vectors are searched once and counted as often as they
     occur. A sample of queries is compared with all vectors; if the search finds too little, it is
-    repeated with more overlap between shards.
+    repeated with more overlap between shards, and fails if that doesn't help.
 
     Vectors that are null, zero, empty or have null or non-finite components link with nothing, and
     others only with vectors of their own length. A repeated id counts as another vector.
@@ -258,14 +284,18 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     if points.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     centres = centres_by_size(points)
+    linked = true_links(points, least)
     for overlap in (OVERLAP, 2 * OVERLAP, 4 * OVERLAP):
         dealt = work.save(deal(points, centres, overlap, work), "dealt")
         built = dealt.groupBy("size", "shard", "p", "q").applyInPandas(_build, "node long, near array<long>")
         graph = work.save(built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
         found = work.save(dealt.join(graph, "node", "left").groupBy("size", "shard", "p", "q")
                           .applyInPandas(_searcher(least), "node long, found long, to long"), "found")
-        if audit(points, found, least) >= LEAST_RECALL:
+        share = recall(found, linked)
+        if share >= LEAST_RECALL:
             break
+    else:
+        raise RuntimeError(f"the search finds only {share:.1%} of a vector's links on average, less than {LEAST_RECALL:.0%}")
     named = connected_components(found.select(F.col("node").alias("a"), F.col("to").alias("b")).distinct(), work)
     counted = work.save(points.select("h1", "h2", "node", "copies").join(found.groupBy("node").agg(F.sum("found").alias("found")), "node", "left")
                         .join(named, "node", "left")
