@@ -2,7 +2,7 @@
 
 import pytest
 
-from thermocast.plans import archive, daily, forecasts, hourly, hourly_features, markets
+from thermocast.plans import archive, daily, decisions, forecasts, hourly, hourly_features, markets
 from thermocast.plans.sql import ORACLES
 
 from compare import assert_same
@@ -22,6 +22,7 @@ CASES = [
     ("forecast_ensemble_mean", forecasts.forecast_ensemble_mean, ["series_id", "valid_day", "lead_days"]),
     ("forecast_run_deltas", forecasts.forecast_run_deltas, ["series_id", "model", "valid_day", "lead_days"]),
     ("forecast_asof_alignment", forecasts.forecast_asof_alignment, ["series_id", "model", "valid_day"]),
+    ("decision_time_features", decisions.decision_time_features, ["series_id", "model", "valid_day"]),
     ("contract_outcomes", markets.contract_outcomes,
      ["series_id", "event_day", "measure", "band_low_f", "band_high_f"]),
     ("climatology_anomaly", daily.climatology_anomaly, ["series_id", "day"]),

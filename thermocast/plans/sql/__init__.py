@@ -51,6 +51,7 @@ ORACLES = {
     "forecast_ensemble_mean": _strip(_text("model_ensemble_means.sql")),
     "forecast_run_deltas": _strip(_text("run_to_run_changes.sql")),
     "forecast_asof_alignment": _with(_strip(_text("forecasts_known_in_time.sql")), daily=DAILY),
+    "decision_time_features": _with(_strip(_text("weather_known_at_decision_time.sql")), parsed=PARSED, aligned=ALIGNED, dd=DEGREE_DAYS),
     "contract_outcomes": _with(_strip(_text("band_settlements.sql")), daily=DAILY),
     "climatology_anomaly": _with(_strip(_text("day_of_year_departures.sql")), daily=DAILY),
     "zone_weather_index": _with(_strip(_text("zone_degree_day_index.sql")), dd=DEGREE_DAYS),
