@@ -91,7 +91,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     """What the patterns find, by kind as in ``KINDS`` and then by place."""
     found = [("email", *span) for span in emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for kind, pattern, least, most in (("card", CARD, 16, 19), ("phone", PHONE, 8, 15)):
         for m in pattern.finditer(text):
             if least <= m.end() - m.start():
