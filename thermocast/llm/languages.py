@@ -125,10 +125,17 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: list[str], see
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn the languages named by ``lang`` from ``text``; rows without a language or without letters don't count.
 
-    At most ``SAMPLE_TEXTS`` texts of each language are drawn, by a hash of the text.
+    At most ``SAMPLE_TEXTS`` different texts of each language are drawn, by a hash of the text. Only
+    texts whose hash is low enough for about twice as many leave their task, and copies meet before.
     """
-    ranked = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")).alias("place"))
+    named = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = {row["lang"]: row["n"] for row in named.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    if not sizes:
+        return LanguageModel([], np.zeros((len(LENGTHS) * BUCKETS, 0), np.float32))
+    limits = F.create_map(*[F.lit(part) for lang, n in sizes.items() for part in (lang, min(1.0, 2 * SAMPLE_TEXTS / n))])
+    low = named.where(F.pmod("hash", F.lit(1 << 30)) < F.element_at(limits, F.col("lang")) * (1 << 30))
+    texts = low.groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    ranked = texts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
 
     @F.arrow_udf("array<int>")
     def drawn(texts: pa.Array) -> pa.Array:
@@ -137,8 +144,6 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     rows = ranked.where(F.col("place") <= SAMPLE_TEXTS).select("lang", "place", drawn("text").alias("buckets")).toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
     names = rows.column("lang").to_pylist()
     languages = sorted(set(names))
-    if not languages:
-        return LanguageModel([], np.zeros((len(LENGTHS) * BUCKETS, 0), np.float32))
     texts = rows.column("buckets").combine_chunks()
     texts = np.split(texts.flatten().to_numpy(), texts.offsets.to_numpy()[1:-1] - texts.offsets[0].as_py())
     return train(texts, np.array([languages.index(name) for name in names]), languages)
