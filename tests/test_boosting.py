@@ -1,16 +1,15 @@
-"""Boosted trees against plain expectations, and the model jobs with few trees."""
+"""Tree models against plain expectations, the model store, and the model jobs with few trees."""
 
 from datetime import timedelta
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from thermocast.operators.boosting import DAILY, HOURLY, fit_trees
-from thermocast.plans import daily_models, hourly_models
-from thermocast.sources.models import load_model, save_model
+from thermocast.operators.boosting import DAILY, FOREST, HOURLY, fit_boosted, fit_forest, forest_percentiles, walk_forward
+from thermocast.plans import daily_models, decisions, hourly_models, markets
+from thermocast.sources import models
 
-FEW = DAILY.with_(n_estimators=5)
+FEW = DAILY.with_(trees=3, depth=3)
 
 
 @pytest.fixture(scope="module")
@@ -19,62 +18,122 @@ def rows(spark):
     return df.withColumn("y", 2 * F.col("a") + F.when(F.col("code") == "1", 5.0).otherwise(0.0)).cache()
 
 
-def test_one_split_is_the_best_one_with_its_penalty(spark):
+def test_one_split_is_the_best_one(spark):
     df = spark.createDataFrame([(float(x), 10.0 if x > 3 else 2.0) for x in range(8)], "x double, y double")
-    one = DAILY.with_(n_estimators=1, max_depth=1, learning_rate=1.0, subsample=1.0, colsample_bytree=1.0, reg_lambda=4.0)
-    got = [r.prediction for r in fit_trees(df, ["x"], "y", one).transform(df).orderBy("x").collect()]
-    # Mean 6; each side holds four rows that differ from it by 4, so its leaf is 16 / (4 + 4).
-    assert got == pytest.approx([4.0] * 4 + [8.0] * 4)
+    one = DAILY.with_(trees=1, depth=1, rate=1.0, rows=1.0, features=1.0)
+    got = [r.prediction for r in fit_boosted(df, ["x"], "y", one).transform(df).orderBy("x").collect()]
+    assert got == pytest.approx([2.0] * 4 + [10.0] * 4)
 
 
-def test_several_workers_grow_the_same_trees(rows):
-    settings = DAILY.with_(n_estimators=2, max_depth=2, subsample=1.0)
-    one, more = (fit_trees(rows, ["a", "b", "code=1"], "y", settings, worker_rows=n) for n in (10_000, 1500))
-    assert (one.feature == more.feature).all() and (one.threshold == more.threshold).all()
-    assert np.allclose(one.value, more.value)
-
-
-def test_unseen_codes_and_absent_columns_count_as_zero(rows):
-    model = fit_trees(rows, ["a", "code=1", "absent"], "y", DAILY.with_(n_estimators=50))
-    other = model.transform(rows.withColumn("code", F.lit("9")), "other")
-    zero = model.transform(other.withColumn("code", F.lit("0")), "zero")
-    assert zero.where("other <> zero").isEmpty()
-    curve = {r.trees: r.mse for r in model.squared_errors(rows, "y").collect()}
+def test_equal_rows_give_equal_models_and_errors_fall(rows):
+    settings = DAILY.with_(trees=12, rate=0.4)
+    model = fit_boosted(rows, ["a", "code=1", "absent"], "y", settings)
+    again = fit_boosted(rows.repartition(7), ["a", "code=1", "absent"], "y", settings)
+    assert again.transform(model.transform(rows), "again").where("again <> prediction").isEmpty()
+    curve = model.errors(rows, "y")
     direct = model.transform(rows).agg(F.avg(F.pow(F.col("y") - F.col("prediction"), 2))).first()[0]
-    assert set(curve) == set(range(1, 51)) and curve[50] == pytest.approx(direct) and curve[50] < 0.2 * curve[1]
+    assert len(curve) == 12 and curve[-1] == pytest.approx(direct) and curve[-1] < curve[0]
+    assert sum(model.importances()) == pytest.approx(1) and model.importances()[2] == 0
+    other = model.transform(rows.withColumn("code", F.lit("9")), "other")
+    assert model.transform(other.withColumn("code", F.lit("0")), "zero").where("other <> zero").isEmpty()
 
 
-def test_a_reordered_feature_list_scores_the_same(spark, rows, tmp_dir):
-    from thermocast.sources.models import save_feature_list
-    model = fit_trees(rows, ["a", "b", "code=1"], "y", FEW)
-    save_model(spark, model, f"{tmp_dir}/m")
-    save_feature_list(spark, ["code=1", "b", "a"], f"{tmp_dir}/turned")
-    turned = load_model(spark, f"{tmp_dir}/m", f"{tmp_dir}/turned")
-    assert turned.features == ["code=1", "b", "a"]
-    assert turned.transform(model.transform(rows), "again").where("again <> prediction").isEmpty()
+def test_percentiles_come_in_order_and_cover_their_share(rows):
+    train, rest = rows.where("id % 5 <> 0"), rows.where("id % 5 = 0")
+    # The forest doesn't know ``a``, so most of the label is chance to it.
+    forest = fit_forest(train, ["b", "code=1"], "y", FOREST.with_(trees=20))
+    found = forest_percentiles(forest, train, rest, ["id"], "y", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    assert found.where("not (p10 <= p50 and p50 <= p90)").isEmpty() and found.count() == rest.count()
+    inside = found.join(rest, "id").agg(F.avg((F.col("y").between(F.col("p10"), F.col("p90"))).cast("double"))).first()[0]
+    assert 0.75 < inside < 0.85
 
 
-def test_percentiles_nulls_and_no_rows(rows):
-    high = fit_trees(rows, ["a", "b"], "y", DAILY.with_(n_estimators=60, quantile=0.9))
-    share = high.transform(rows).agg(F.avg((F.col("y") <= F.col("prediction")).cast("double"))).first()[0]
-    assert 0.85 < share < 0.95
+def test_missing_values_and_no_rows(rows):
     gaps = rows.withColumn("a", F.when(F.col("id") % 2 == 0, F.col("a")))
-    assert fit_trees(gaps, ["a"], "y", FEW).transform(gaps).where("prediction is null or isnan(prediction)").isEmpty()
-    assert fit_trees(rows.limit(0), ["a"], "y", FEW).transform(rows).where("prediction is not null").isEmpty()
+    assert fit_boosted(gaps, ["a"], "y", FEW).transform(gaps).where("prediction is null or isnan(prediction)").isEmpty()
+    assert fit_boosted(rows.limit(0), ["a"], "y", FEW).transform(rows).where("prediction is not null").isEmpty()
+
+
+def test_walking_forward_never_sees_later_days(spark):
+    """The label is the number of the block, so a forecast can't exceed the blocks it learned from."""
+    rows = spark.range(100).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("day"), F.col("id").alias("x"),
+                                   F.floor(F.col("id") / 20).alias("y"))
+    found = walk_forward(rows, "day", ["x"], "y", DAILY.with_(trees=2, rate=1.0, rows=1.0)).collect()
+    assert sorted({(r.fold, r.y) for r in found}) == [(1, 1), (2, 2), (3, 3), (4, 4)] and len(found) == 80
+    assert all(r.prediction <= r.fold - 1 + 1e-9 for r in found)
+
+
+def test_versions_change_with_their_input_only_when_trained(spark, rows, tmp_dir):
+    home = models.model_home(spark, tmp_dir, "test", {})
+    fits = []
+
+    def fit():
+        fits.append(1)
+        return fit_boosted(rows, ["a", "b"], "y", FEW.with_(trees=len(fits)))
+
+    assert models.current_model(spark, home) is None
+    first = models.train_model(spark, home, "one", fit)
+    assert len(models.train_model(spark, home, "one", fit).trees.stages[0].trees) == 1 and len(fits) == 1
+    models.train_model(spark, home, "two", fit)
+    assert len(models.current_model(spark, home).trees.stages[0].trees) == 2
+    models.use_version(spark, home, 1, "one")
+    back = models.current_model(spark, home)
+    assert back.transform(first.transform(rows), "again").where("again <> prediction").isEmpty()
+    assert [(r.version, r.current) for r in models.model_versions(spark, home).orderBy("used_at").collect()] == [(1, False), (2, False), (1, True)]
+    models.save_feature_list(spark, ["b", "a"], f"{tmp_dir}/turned")
+    assert models.load_model(spark, f"{home}/1", f"{tmp_dir}/turned").features == ["a", "b"]
+    models.save_feature_list(spark, ["b", "c"], f"{tmp_dir}/other")
+    with pytest.raises(ValueError, match="features"):
+        models.load_model(spark, f"{home}/1", f"{tmp_dir}/other")
+
+
+def test_new_files_change_no_forecast(spark, sf0001, tmp_dir):
+    """Scoring keeps the version in use when lines land after training; training makes a new one."""
+    import os
+    import shutil
+
+    for table in ("hourly_obs", "stations"):
+        os.makedirs(f"{tmp_dir}/{table}.parquet")
+        shutil.copy(f"{sf0001}/{table}.parquet", f"{tmp_dir}/{table}.parquet/a.parquet")
+    before = models.input_version(spark, tmp_dir)
+    got = sorted(daily_models.tomorrow_extremes(spark, tmp_dir, FEW).collect())
+    home = daily_models.extremes_home(spark, tmp_dir, "tmax", FEW)
+    shutil.copy(f"{sf0001}/hourly_obs.parquet", f"{tmp_dir}/hourly_obs.parquet/b.parquet")
+    spark.catalog.clearCache()
+    assert models.input_version(spark, tmp_dir) != before
+    assert sorted(daily_models.tomorrow_extremes(spark, tmp_dir, FEW).collect()) == got
+    assert models.model_versions(spark, home).count() == 1
+    daily_models.next_day_extremes(spark, tmp_dir, FEW)
+    assert models.model_versions(spark, home).count() == 2
 
 
 def test_daily_model_jobs(spark, sf0001):
-    bands = daily_models.quantile_forecast(spark, sf0001, FEW)
-    assert not bands.isEmpty() and bands.where("not (p10 <= p50 and p50 <= p90)").isEmpty()
-    series = daily_models.per_series_models(spark, sf0001, FEW).collect()
-    holdout = daily_models.daily_holdout_from(daily_models.daily_feature_matrix(spark, sf0001))
+    holdout = daily_models.daily_holdout_from(daily_models.daily_feature_matrix(spark, sf0001)).cache()
+    valid = {(r.series_id, r.day): r for r in holdout.where("split = 'validation'").collect()}
+    bands = daily_models.quantile_forecast(spark, sf0001, FOREST.with_(trees=5)).collect()
+    assert {(r.series_id, r.day): r.tmax_true for r in bands} == {k: r.tmax_f_D1 for k, r in valid.items()}
+    assert all(r.p10 <= r.p50 <= r.p90 for r in bands)
+    series = daily_models.per_series_models(spark, sf0001, FEW.with_(trees=1)).collect()
     sizes = {(r.series_id, r.split): r["count"] for r in holdout.groupBy("series_id", "split").count().collect()}
     assert len(series) == 2 * len({s for s, _ in sizes})
     assert all(r.n_train == sizes.get((r.series_id, "train"), 0) and r.n_val == sizes.get((r.series_id, "validation"), 0) for r in series)
-    degrees = daily_models.next_day_degree_day_model(spark, sf0001, FEW)
-    assert degrees.where("hdd_pred < 0 or cdd_pred < 0").isEmpty()
+    stale = [abs(r.tmax_f_D1 - r.tmax_lag1) for (s, _), r in valid.items() if s == series[0].series_id]
+    assert next(r for r in series if r.target == "tmax" and r.series_id == series[0].series_id).persistence_mae == pytest.approx(sum(stale) / len(stale))
+    assert daily_models.next_day_degree_day_model(spark, sf0001, FEW).where("hdd_pred < 0 or cdd_pred < 0").isEmpty()
     assert {r.segment for r in daily_models.season_segmented_models(spark, sf0001, FEW).collect()} <= {"warm", "cold"}
     assert daily_models.walk_forward_refit(spark, sf0001, FEW).where("trunc(day, 'month') <> refit_month").isEmpty()
+    curve = daily_models.validation_curve(spark, sf0001, FEW).where("target = 'tmax'").orderBy("trees").collect()
+    scored = daily_models.next_day_extremes(spark, sf0001, FEW).collect()
+    assert len(curve) == 3 and curve[-1].val_rmse == pytest.approx((sum((r.tmax_true - r.tmax_pred) ** 2 for r in scored) / len(scored)) ** 0.5)
+
+
+def test_a_release_uses_the_better_version(spark, sf0001):
+    rows = {(r.target, r.version): r for r in daily_models.model_release(spark, sf0001, FEW).collect()}
+    for target in ("tmax", "tmin"):
+        old, new = rows[target, 1], rows[target, 2]
+        assert new.in_use == (new.mae < old.mae) and old.in_use != new.in_use and new.n_train > old.n_train and old.n_test == new.n_test > 0
+        used = models.model_versions(spark, daily_models.extremes_home(spark, sf0001, target, FEW, "released")).where("current").first()
+        assert used.version == (2 if new.in_use else 1)
 
 
 def test_tomorrow_follows_the_newest_full_day(spark, sf0001):
@@ -82,15 +141,14 @@ def test_tomorrow_follows_the_newest_full_day(spark, sf0001):
     days = daily_models.daily_feature_days(daily_models.daily_observations(spark, sf0001)).na.drop(subset=daily_models.DAILY_FEATURES)
     assert {s: r.day for s, r in got.items()} == {r[0]: r[1] for r in days.groupBy("series_id").agg(F.max("day")).collect()}
     assert all((r.forecast_day - r.day).days == 1 for r in got.values())
-    holdout = daily_models.daily_holdout_from(daily_models.daily_feature_matrix(spark, sf0001))
-    model, _ = daily_models.extremes_models(spark, sf0001, holdout, FEW)
+    model = models.current_model(spark, daily_models.extremes_home(spark, sf0001, "tmax", FEW))
     for row in model.transform(days, "tmax").collect():
         if row.day == got[row.series_id].day:
             assert row.tmax == got[row.series_id].tmax_pred
 
 
 def test_rain_chances_lie_beside_what_happened(spark, sf0001):
-    chances = daily_models.next_day_rain_chance(spark, sf0001, FEW)
+    chances = daily_models.next_day_rain_chance(spark, sf0001, FOREST.with_(trees=5))
     rows = chances.collect()
     rain = {(r.series_id, r.day): r.precip_sum for r in daily_models.daily_observations(spark, sf0001).collect()}
     assert rows and all(0 <= r.rain_prob <= 1 for r in rows)
@@ -99,13 +157,26 @@ def test_rain_chances_lie_beside_what_happened(spark, sf0001):
     assert score.rain_prob_brier == pytest.approx(sum((r.rain_prob - r.rain_true) ** 2 for r in rows) / len(rows))
 
 
+def test_market_returns_and_corrections_walk_forward(spark, sf001):
+    table = markets.market_feature_table(spark, sf001).cache()
+    found = markets.market_return_model_from(table, FEW).collect()
+    labels = {(r.market, r.trade_day): r.label_return for r in table.collect()}
+    assert {r.fold for r in found} == {1, 2, 3, 4} and all(r.label_return == labels[r.market, r.trade_day] for r in found)
+    assert all(r.direction_hit == (r.prediction * r.label_return > 0) for r in found)
+    features = decisions.decision_time_features(spark, sf001).cache()
+    corrected = decisions.corrected_forecasts_from(features, FEW).cache()
+    assert corrected.groupBy("series_id", "model", "valid_day", "target").count().where("count > 1").isEmpty()
+    assert corrected.join(features, ["series_id", "model", "valid_day"]).where("truth <> if(target = 'tmax', y_tmax, y_tmin)").isEmpty()
+    assert decisions.correction_scores(corrected).count() == 8
+
+
 def test_hourly_model_jobs(spark, sf0001):
-    few = HOURLY.with_(n_estimators=2, max_depth=2)
+    few = HOURLY.with_(trees=2, depth=2)
     record = hourly_models.train_evaluate(spark, sf0001, settings=few).first()
     model = hourly_models.stored_model(spark, sf0001, settings=few)
     assert record.n_features == len(model.features) and "weather_code_lag1_level=nan" in model.features
     folds = hourly_models.rolling_backtest(spark, sf0001, settings=few).collect()
     assert [r.fold for r in folds] == [1, 2, 3, 4] and folds[0].mean_mae == pytest.approx(sum(r.mae for r in folds) / 4)
-    grid = {"n_estimators": [1, 3], "max_depth": [2], "learning_rate": [0.5], "subsample": [1.0], "colsample_bytree": [1.0], "reg_lambda": [1.0, 500.0]}
+    grid = {"trees": [1, 3], "depth": [1, 2], "rate": [0.5], "rows": [1.0], "features": [1.0]}
     ranked = hourly_models.grid_search(spark, sf0001, k=2, grid=grid).orderBy("combo_id").collect()
     assert len({r.cv_mae_mean for r in ranked}) == 4 and sorted(r["rank"] for r in ranked) == [1, 2, 3, 4]

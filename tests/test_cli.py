@@ -3,7 +3,7 @@
 import os
 
 from thermocast import cli
-from thermocast.plans.hourly_models import hourly_model_path
+from thermocast.plans.hourly_models import hourly_model_home
 from thermocast.operators.boosting import HOURLY
 
 
@@ -21,7 +21,7 @@ def test_clean_and_archive_write_tables(spark, sf0001, tmp_dir, capsys):
 def test_train_then_forecast_next(spark, sf0001, capsys):
     cli.main(["train", "--input", sf0001, "--trees", "2"])
     record = capsys.readouterr().out
-    assert '"target":"temperature_2m"' in record and '"n_estimators":2' in record
-    path = hourly_model_path(spark, sf0001, settings=HOURLY.with_(n_estimators=2))
+    assert '"target":"temperature_2m"' in record and '"trees":2' in record
+    path = hourly_model_home(spark, sf0001, settings=HOURLY.with_(trees=2)) + "/1"
     cli.main(["forecast-next", "--input", sf0001, "--model", path, "--features", path + "/features"])
     assert "prediction" in capsys.readouterr().out

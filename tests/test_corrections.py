@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from thermocast.plans import archive, markets, trading
 from thermocast.sources.files import read_local_csv, write_local_csv
-from thermocast.sources.models import model_dir
+from thermocast.sources.models import input_version
 
 DAY = dt.date(2024, 6, 10)
 
@@ -27,12 +27,15 @@ def test_csv_keeps_padding(spark, tmp_dir):
     assert read_local_csv(spark, f"{tmp_dir}/csv").first()["series_id"] == " pad-1 "
 
 
-def test_a_new_file_in_a_nested_folder_names_a_new_model(spark, tmp_dir):
-    os.makedirs(f"{tmp_dir}/table/part=1")
-    before = model_dir(spark, tmp_dir, "m", {})
-    with open(f"{tmp_dir}/table/part=1/new", "w") as file:
+def test_a_new_file_in_a_nested_folder_is_new_input(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/hourly_obs.parquet/part=1")
+    before = input_version(spark, tmp_dir)
+    with open(f"{tmp_dir}/unrelated", "w") as file:
         file.write("x")
-    assert model_dir(spark, tmp_dir, "m", {}) != before
+    assert input_version(spark, tmp_dir) == before
+    with open(f"{tmp_dir}/hourly_obs.parquet/part=1/new", "w") as file:
+        file.write("x")
+    assert input_version(spark, tmp_dir) != before
 
 
 def test_missing_values_are_counted_before_incomplete_rows_go(spark, sf001, tmp_dir):

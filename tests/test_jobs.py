@@ -179,7 +179,7 @@ def test_odd_tables(spark, data_root, fn):
 
 
 def test_daily_models_save_and_reload(spark, sf0001):
-    settings = daily_models.DAILY.with_(n_estimators=3)
+    settings = daily_models.DAILY.with_(trees=3)
     a = daily_models.next_day_extremes(spark, sf0001, settings).orderBy("series_id", "day").collect()
     b = daily_models.next_day_extremes(spark, sf0001, settings).orderBy("series_id", "day").collect()
     assert a == b

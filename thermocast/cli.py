@@ -18,20 +18,19 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from thermocast.operators.boosting import BACKTEST, HOURLY
+from thermocast.operators.boosting import HOURLY
 
 
 def _settings(args, base):
-    return base.with_(n_estimators=args.trees, max_depth=args.depth, learning_rate=args.rate,
-                      subsample=args.subsample, colsample_bytree=args.colsample, seed=args.seed)
+    return base.with_(trees=args.trees, depth=args.depth, rate=args.rate, rows=args.rows, features=args.share, seed=args.seed)
 
 
 def _tree_args(p, base):
-    p.add_argument("--trees", type=int, default=base.n_estimators)
-    p.add_argument("--depth", type=int, default=base.max_depth)
-    p.add_argument("--rate", type=float, default=base.learning_rate)
-    p.add_argument("--subsample", type=float, default=base.subsample)
-    p.add_argument("--colsample", type=float, default=base.colsample_bytree)
+    p.add_argument("--trees", type=int, default=base.trees)
+    p.add_argument("--depth", type=int, default=base.depth)
+    p.add_argument("--rate", type=float, default=base.rate)
+    p.add_argument("--rows", type=float, default=base.rows, help="share of the rows that each tree sees")
+    p.add_argument("--share", type=float, default=base.features, help="share of the features that each split sees")
 
 
 def main(argv=None) -> None:
@@ -89,10 +88,10 @@ def main(argv=None) -> None:
         res.orderBy("rank").coalesce(1).write.mode("overwrite").json(args.output)
         best = res.orderBy("rank").first()
         print(f"best combination {best.combo_id}: cv MAE {best.cv_mae_mean:.3f} "
-              f"(trees {best.n_estimators}, depth {best.max_depth}, rate {best.learning_rate})")
+              f"(trees {best.trees}, depth {best.depth}, rate {best.rate})")
     elif args.cmd == "backtest":
         from thermocast.plans.hourly_models import rolling_backtest
-        rolling_backtest(spark, args.input, args.target, args.blocks, BACKTEST, verbose=True)
+        rolling_backtest(spark, args.input, args.target, args.blocks, verbose=True)
     elif args.cmd == "forecast-next":
         from thermocast.plans.hourly_models import forecast_next
         from thermocast.sources.models import load_model

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -54,30 +54,44 @@ def prior_rolling_sum(w: WindowSpec, col: str, n: int) -> Column:
     return F.sum(col).over(w.rowsBetween(-n, -1))
 
 
-def running_columns(w: WindowSpec, cols: Iterable[str]) -> dict[str, Column]:
-    """Running count and sum of each column from the series start.
+def with_rolling_moments(df: DataFrame, w: WindowSpec, cols: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """Add the mean ``<c>_roll<n>`` and sample deviation ``<c>_std<n>`` of the last n rows, NULL unless all n are present.
 
-    Spark evaluates an unbounded-preceding frame incrementally (constant work per row), while a
-    sliding ``rowsBetween(-N+1, 0)`` frame is re-aggregated for every row. Differencing running
-    sums by ``lag`` gives rolling counts and means in time independent of the window size; the
-    relative error of such a mean stays near 1e-9 for chunks of a few hundred thousand rows.
-    Deviations keep their exact sliding frame, because differenced sums of squares lose digits.
+    A sliding frame would read n rows for each row. Instead, the moments of n rows are joined from those
+    of shorter stretches that ended earlier: 7 rows are the last 4 and the 3 before them, 14 are twice
+    7, and 30 twice 14 and 2. The work per row doesn't grow with n. Moments are only ever added, never
+    differenced, so no digits are lost where a series barely moves. All steps share one sort.
     """
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = {}
-    for c in cols:
-        out[f"__n_{c}"] = F.count(c).over(run)
-        out[f"__s_{c}"] = F.sum(c).over(run)
-    return out
-
-
-def rolling_count_mean(w: WindowSpec, col: str, n: int) -> tuple[Column, Column]:
-    """Non-null count and mean (NULL unless all n present) of the last n rows, current included.
-
-    Requires the columns of :func:`running_columns` on the frame.
-    """
-    def last_n(name):
-        return F.col(name) - F.coalesce(F.lag(name, n).over(w), F.lit(0))
-
-    cnt = last_n(f"__n_{col}")
-    return cnt, F.when(cnt == n, last_n(f"__s_{col}") / n)
+    plan, known = {1: []}, [1]
+    for size in sorted({2, 3, 4, *sizes} - {1}):
+        plan[size], left = [], size
+        while left:
+            part = 1 if size <= 4 else max(k for k in known if k <= left)
+            plan[size].append((part, size - left))
+            left -= part
+        known.append(size)
+    needed = set(sizes)
+    for size in reversed(known):
+        if size in needed:
+            needed.update(part for part, _ in plan[size])
+    # SQL text builds these many small sums far faster than column objects do.
+    name = lambda kind, c, size, at: f"`{c}`" if size == 1 and not at else f"`__{c}_{kind}{size}_{at}`" if at else f"`__{c}_{kind}{size}`"
+    ready: set[tuple[int, int]] = set()
+    for group in [[k for k in known if 1 < k <= 4 and k in needed], *[[k] for k in known if k > 4]]:
+        parts = sorted({part for size in group for part in plan[size] if part[1]} - ready)
+        ready.update(parts)
+        earlier = [F.lag(name(kind, c, part, 0).strip("`"), at).over(w).alias(name(kind, c, part, at).strip("`"))
+                   for part, at in parts for c in cols for kind in ("m", "s") if kind == "m" or part > 1]
+        df = df.select("*", *earlier) if earlier else df
+        means, spreads = [], []
+        for c in cols:
+            for size in group:
+                mean = name("m", c, size, 0)
+                means.append(f"({' + '.join(f'{part} * {name("m", c, part, at)}' for part, at in plan[size])}) / {size}D AS {mean}")
+                away = [f"{part} * ({name('m', c, part, at)} - {mean}) * ({name('m', c, part, at)} - {mean})" for part, at in plan[size]]
+                inner = [name("s", c, part, at) for part, at in plan[size] if part > 1]
+                spreads.append(f"{' + '.join(away + inner)} AS {name('s', c, size, 0)}")
+        df = df.selectExpr("*", *means).selectExpr("*", *spreads)
+    kept = [c for c in df.columns if not c.startswith(tuple(f"__{c}_" for c in cols))]
+    return df.selectExpr(*[f"`{c}`" for c in kept], *[text for c in cols for n in sizes for text in (
+        f"{name('m', c, n, 0)} AS `{c}_roll{n}`", f"sqrt({name('s', c, n, 0)} / {n - 1}) AS `{c}_std{n}`")])

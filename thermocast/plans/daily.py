@@ -164,9 +164,9 @@ def zone_weather_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("zone_id", "day").agg(
         F.count(F.lit(1)).cast("int").alias("n_stations"),
         F.sum(w).alias("weight_sum"),
-        (F.sum(w * F.col("hdd")) / F.sum(w)).alias("hdd_index"),
-        (F.sum(w * F.col("cdd")) / F.sum(w)).alias("cdd_index"),
-        (F.sum(w * F.col("tavg_f")) / F.sum(w)).alias("tavg_index"),
+        F.try_divide(F.sum(w * F.col("hdd")), F.sum(w)).alias("hdd_index"),
+        F.try_divide(F.sum(w * F.col("cdd")), F.sum(w)).alias("cdd_index"),
+        F.try_divide(F.sum(w * F.col("tavg_f")), F.sum(w)).alias("tavg_index"),
     )
 
 

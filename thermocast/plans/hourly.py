@@ -7,7 +7,7 @@ aggregate on ``(series_id, ts)`` and cleaned after the winner is chosen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from thermocast.functions.numeric import parse_code, parse_decimal
 from thermocast.functions.timefn import hours_in_local_day, local_day, parse_instant
 from thermocast.operators.dedup import latest_per_key
 from thermocast.operators.joins import bounded_broadcast
+from thermocast.operators.rollup import densify_days
 from thermocast.session import configure, shared
 from thermocast.sources.tables import CODE, MEASURES, read_table
 
@@ -174,22 +175,19 @@ def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: clock hours, hours with a reading, readings and landed lines."""
     configure(spark)
     zones = station_zones(spark, data_dir)
-    # Both the cleaned readings and the landed-line counts come from the same parsed lines.
-    lines = shared(parse_lines(read_table(spark, data_dir, "hourly_obs")))
-    readings = clean_readings(lines).select("series_id", "ts")
-    r = with_local_day(readings, zones).groupBy("series_id", "day").agg(
-        F.count_distinct(F.date_trunc("hour", "ts")).cast("int").alias("hours_with_reading"),
-        F.count(F.lit(1)).alias("n_readings"))
-    extent = r.groupBy("series_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    spine = extent.select("series_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    n_lines = (with_local_day(lines.where(F.col("ts").isNotNull()).select("series_id", "ts"), zones)
-               .groupBy("series_id", "day").agg(F.count(F.lit(1)).alias("n_lines")))
-    out = (spine.join(r, ["series_id", "day"], "left").join(n_lines, ["series_id", "day"], "left")
-           .join(zones, "series_id", "inner"))
-    hours = hours_in_local_day("day", "timezone")
-    return out.select(
-        "series_id", "day", hours.alias("hours_in_day"),
-        F.coalesce("hours_with_reading", F.lit(0)).cast("int").alias("hours_with_reading"),
-        F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"),
-        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-    ).withColumn("complete", F.col("hours_with_reading") == F.col("hours_in_day"))
+    lines = parse_lines(read_table(spark, data_dir, "hourly_obs")).where(F.col("ts").isNotNull())
+    # One aggregate per instant gives both the reading that counts and the lines that landed for it.
+    winner = F.max(F.struct("ingested_at", "source_file", *READING_COLUMNS))
+    instants = with_local_day(lines.groupBy("series_id", "ts").agg(winner.alias("winner"), F.count(F.lit(1)).alias("n_lines")), zones)
+    needed = F.array(*[F.col("winner")[c].cast("double") for c in READING_COLUMNS if c != "precipitation"])
+    kept = ~F.exists(needed, lambda c: c.isNull())
+    days = instants.groupBy("series_id", "timezone", "day").agg(
+        F.count_distinct(F.when(kept, F.date_trunc("hour", "ts"))).cast("int").alias("hours_with_reading"),
+        F.count_if(kept).alias("n_readings"), F.sum("n_lines").alias("n_lines"))
+    # Days count from the first to the last one with a reading.
+    series, read = Window.partitionBy("series_id"), F.when(F.col("n_readings") > 0, F.col("day"))
+    days = days.select("*", F.min(read).over(series).alias("first"), F.max(read).over(series).alias("last"))
+    days = days.where(F.col("day").between(F.col("first"), F.col("last"))).drop("first", "last")
+    full = densify_days(days, ["series_id", "timezone"], "day", {"hours_with_reading": 0, "n_readings": 0, "n_lines": 0})
+    return full.select("series_id", "day", hours_in_local_day("day", "timezone").alias("hours_in_day"), "hours_with_reading", "n_readings",
+                       "n_lines").withColumn("complete", F.col("hours_with_reading") == F.col("hours_in_day"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocast.functions.numeric import normal_cdf
+from thermocast.operators.boosting import MARKET, TreeSettings, walk_forward
 from thermocast.operators.dedup import latest_per_key
 from thermocast.plans.daily import daily_observations, zone_bases
 from thermocast.plans.forecasts import hdd_cdd_surprise
@@ -49,7 +50,7 @@ def market_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def wmean(c):
         ok = F.col(c).isNotNull()
-        return F.sum(F.when(ok, wgt * F.col(c))) / F.sum(F.when(ok, wgt))
+        return F.try_divide(F.sum(F.when(ok, wgt * F.col(c))), F.sum(F.when(ok, wgt)))
 
     zone_sur = sur.groupBy("zone_id", F.date_sub("valid_day", 1).alias("trade_day")).agg(
         wmean("hdd_surprise").alias("hdd_surprise"), wmean("cdd_surprise").alias("cdd_surprise"))
@@ -159,46 +160,15 @@ def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 MARKET_FEATURES = ["dow", "month", "hdd_surprise", "cdd_surprise", "ret_lag1"]
 
 
-def market_return_model_from(table: DataFrame, settings=None, k: int = 5) -> DataFrame:
+def market_return_model_from(table: DataFrame, settings: TreeSettings = MARKET, k: int = 5) -> DataFrame:
     """Walk-forward boosted trees from weather surprises and calendar terms to next-day returns.
 
-    Distinct trade days form ``k`` contiguous blocks; fold i trains on blocks 1..i and predicts
-    block i+1, so the last block is the final holdout and no prediction sees its own future.
     Missing surprises and the first lagged return count as no signal (0.0).
     """
-    from thermocast.operators.boosting import MARKET, fit_trees
-    from thermocast.operators.splits import day_blocks
-
-    settings = settings or MARKET
-    spark = table.sparkSession
     rows = table.na.fill(0.0, subset=["hdd_surprise", "cdd_surprise", "ret_lag1"])
-    blocks = F.broadcast(day_blocks(rows.select(F.col("trade_day").alias("day")), k))
-    rows = rows.join(blocks.withColumnRenamed("day", "trade_day"), "trade_day", "inner").persist()
-    folds = [i for i in range(1, k)
-             if not rows.where(F.col("block") <= i).isEmpty() and not rows.where(F.col("block") == i + 1).isEmpty()]
-    jobs = {i: (None, lambda i=i: fit_trees(rows.where(F.col("block") <= i), MARKET_FEATURES, "label_return", settings)) for i in folds}
-    models = _fit_unstored(jobs)
-    out = None
-    for i in folds:
-        part = models[i].transform(rows.where(F.col("block") == i + 1)).select(
-            "market", "trade_day", F.lit(i).alias("fold"), "prediction", "label_return",
-            (F.signum("prediction") * F.signum("label_return") > 0).alias("direction_hit"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "market string, trade_day date, fold int, prediction double, "
-                                         "label_return double, direction_hit boolean")
-    return out
-
-
-def _fit_unstored(jobs: dict, parallelism: int = 4) -> dict:
-    """Fit independent walk-forward models concurrently (they are not kept in the model store)."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    if not jobs:
-        return {}
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-        futures = {k: pool.submit(fit) for k, (_, fit) in jobs.items()}
-        return {k: f.result() for k, f in futures.items()}
+    found = walk_forward(rows, "trade_day", MARKET_FEATURES, "label_return", settings, k)
+    return found.select("market", "trade_day", "fold", "prediction", "label_return",
+                        (F.signum("prediction") * F.signum("label_return") > 0).alias("direction_hit"))
 
 
 def market_return_model(spark: SparkSession, data_dir: str) -> DataFrame:

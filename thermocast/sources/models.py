@@ -1,120 +1,119 @@
-"""Model store: fitted trees, ordered feature lists and a fit-once cache.
+"""Model store: numbered versions of named models, one of which is in use.
 
-A model folder holds its trees as Parquet, one row each, which name their features, and the list of
-features as a small ``(position, feature)`` JSON table. A list in another order scores the same.
+A model's folder holds a folder for each version, with its trees and the ordered list of features,
+and a log. Putting a version to use appends a line to the log, and the newest line counts, so files
+are never rewritten and a version that is only half written is never in use. Jobs that score look a
+model up by its name. They don't care which data it was fitted on, and never refit it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from thermocast.operators.boosting import TREE_SCHEMA, TreeModel, tree_model
+from thermocast.operators.boosting import TreeModel
 from thermocast.session import checkpoint_root
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType())])
+MANIFEST = "position int, feature string"
+LOG = "version int, inputs string, used_at timestamp"
+#: The tables that the weather models learn from.
+WEATHER = ("hourly_obs", "stations")
 
 
 def save_model(spark: SparkSession, model: TreeModel, path: str) -> None:
-    trees = spark.createDataFrame(model.rows(), TREE_SCHEMA)
-    names = F.array(*[F.lit(f) for f in model.features])
-    named = trees.withColumn("feature", F.transform("feature", lambda place: F.get(names, place)))
-    named.coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+    if model.trees is not None:
+        model.trees.write().overwrite().save(f"{path}/trees")
     save_feature_list(spark, model.features, f"{path}/features")
 
 
 def load_model(spark: SparkSession, path: str, features: str | None = None) -> TreeModel:
-    """The model in ``path``, with the feature list stored there or in the folder ``features``."""
-    listed = load_feature_list(spark, features or f"{path}/features")
-    places = {name: place for place, name in enumerate(listed)}
-    trees = [t.asDict() for t in spark.read.parquet(f"{path}/trees").collect()]
-    return tree_model(listed, [t | {"feature": [places[f] for f in t["feature"]]} for t in trees])
+    """The model in ``path``. A list of features elsewhere must name the same ones, in any order."""
+    listed = load_feature_list(spark, f"{path}/features")
+    if features is not None and sorted(load_feature_list(spark, features)) != sorted(listed):
+        raise ValueError(f"the features in {features} are not those of the model in {path}")
+    return TreeModel(listed, PipelineModel.load(f"{path}/trees") if _exists(spark, f"{path}/trees") else None)
 
 
 def save_feature_list(spark: SparkSession, features: list[str], path: str) -> None:
     """Store the ordered feature names as ``(position, feature)`` rows."""
     rows = [(i, f.strip()) for i, f in enumerate(features) if f and f.strip()]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("overwrite").json(path)
 
 
 def load_feature_list(spark: SparkSession, path: str) -> list[str]:
-    df = spark.read.schema(MANIFEST_SCHEMA).json(path)
-    return [r.feature for r in df.orderBy("position").collect()]
+    return [r.feature for r in spark.read.schema(MANIFEST).json(path).orderBy("position").collect()]
 
 
-def model_dir(spark: SparkSession, data_dir: str, name: str, spec: dict) -> str:
-    """A stable folder for a model fitted on ``data_dir`` with ``spec``, below the checkpoint root.
+def model_home(spark: SparkSession, data_dir: str, name: str, spec: dict) -> str:
+    """The folder of a model: one for each name, data folder and settings, whatever the folder holds."""
+    key = json.dumps({"data": data_dir.rstrip("/"), "spec": spec}, sort_keys=True)
+    return f"{checkpoint_root(spark)}/thermocast-models/{name}-{hashlib.md5(key.encode()).hexdigest()[:12]}"
 
-    Jobs that consume another job's model (importances, validation curves, scoring) find it here
-    instead of refitting.
-    """
-    key = json.dumps({"data": data_dir.rstrip("/"), "files": _listing(spark, data_dir), "name": name,
-                      "spec": spec}, sort_keys=True)
-    digest = hashlib.md5(key.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/thermocast-models/{name}-{digest}"
-
-
-def _listing(spark: SparkSession, folder: str) -> list:
-    """Names, sizes and modification times of the files below a folder (all levels), so a model
-    stored for one version of the input is never reused for another."""
-    fs, p = _fs_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        out.append([st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())])
-    return sorted(out)
 
+def input_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = WEATHER) -> str:
+    """A digest of names, sizes and times of the files of some tables."""
+    found = []
+    for table in tables:
+        fs, path = _fs_path(spark, f"{data_dir}/{table}.parquet")
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append([file.getPath().toString(), int(file.getLen()), int(file.getModificationTime())])
+    return hashlib.md5(json.dumps(sorted(found)).encode()).hexdigest()
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
+def model_versions(spark: SparkSession, home: str) -> DataFrame:
+    """Every time that a version was put to use, with ``current`` true for the newest."""
+    log = spark.read.schema(LOG).json(f"{home}/log") if _exists(spark, f"{home}/log") else spark.createDataFrame([], LOG)
+    newest = F.row_number().over(Window.orderBy(F.col("used_at").desc(), F.col("version").desc()))
+    return log.withColumn("current", newest == 1)
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path.rstrip("/") + "/_COMPLETE")
-    return bool(fs.exists(p))
 
+def use_version(spark: SparkSession, home: str, version: int, inputs: str) -> None:
+    row = spark.range(1).select(F.lit(version).alias("version"), F.lit(inputs).alias("inputs"), F.current_timestamp().alias("used_at"))
+    row.coalesce(1).write.mode("append").json(f"{home}/log")
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Mark a model folder complete once every part is written (a half-written folder is ignored)."""
-    fs, p = _fs_path(spark, path.rstrip("/") + "/_COMPLETE")
-    fs.create(p, True).close()
 
+def current_model(spark: SparkSession, home: str) -> TreeModel | None:
+    """The version in use, or None if the model was never trained."""
+    used = model_versions(spark, home).where("current").first()
+    return None if used is None else load_model(spark, f"{home}/{used.version}")
 
-def fit_or_load(spark: SparkSession, path: str, fit) -> TreeModel:
-    """Load the model at ``path`` when complete; otherwise call ``fit()``, save it and mark it.
 
-    Works on any Hadoop file system, so the store can live in the cluster's shared folder.
-    """
-    if model_exists(spark, path):
-        return load_model(spark, path)
-    model = fit()
-    save_model(spark, model, path)
-    mark_complete(spark, path)
+def train_model(spark: SparkSession, home: str, inputs: str, fit: Callable[[], TreeModel]) -> TreeModel:
+    """Put a model fitted on ``inputs`` to use: the current one if it was, else a new version."""
+    past = model_versions(spark, home).collect()
+    for used in past:
+        if used.current and used.inputs == inputs:
+            return load_model(spark, f"{home}/{used.version}")
+    model, version = fit(), max((used.version for used in past), default=0) + 1
+    save_model(spark, model, f"{home}/{version}")
+    use_version(spark, home, version, inputs)
     return model
 
 
-def json_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.json(path)
+def train_all(spark: SparkSession, inputs: str, jobs: dict, parallelism: int = 8) -> dict:
+    """Train several independent models side by side: ``{key: (home, fit)}`` to ``{key: model}``.
 
+    The jobs of one small model leave most of a cluster idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        found = {key: pool.submit(train_model, spark, home, inputs, fit) for key, (home, fit) in jobs.items()}
+        return {key: model.result() for key, model in found.items()}
 
-def fit_all(spark: SparkSession, jobs: dict, parallelism: int = 4) -> dict:
-    """Fit or load several independent models at once: ``{key: (path, fit)}`` -> ``{key: model}``.
 
-    A fit of a small table keeps one core busy, so independent fits run side by side.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    if not jobs:
-        return {}
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        futures = {k: pool.submit(fit_or_load, spark, path, fit) for k, (path, fit) in jobs.items()}
-        return {k: f.result() for k, f in futures.items()}
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
