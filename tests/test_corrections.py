@@ -87,3 +87,34 @@ def test_a_correction_can_empty_a_month_of_the_streamed_tables(spark, tmp_dir):
         daily(batch, k)
         counts.append((incremental.read_clean_table(spark, f"{tmp_dir}/hourly").count(), incremental.read_daily_table(spark, f"{tmp_dir}/rollup").count()))
     assert counts == [(1, 1), (0, 0)]
+
+
+def test_a_season_grows_over_its_own_days(spark):
+    """Two made-up winter days a year apart earn 100 and 50 on 10,000; the year counts for the whole, not for winter."""
+    bands = [{"series_id": "s", "event_day": dt.date(2024 + k, 1, 10), "measure": "tmax", "band_low_f": 70.0, "band_high_f": 72.0} for k in range(2)]
+    rows = [band | {"quote_id": k, "quoted_at": dt.datetime(2024 + k, 1, 9), "side": "buy_yes", "price": 0.5, "contracts": 200.0 - 100 * k,
+                    "exposure": 100.0} for k, band in enumerate(bands)]
+    outcomes = spark.createDataFrame([band | {"outcome": 1} for band in bands])
+    got = {r.scope: r for r in trading.backtest_from(spark.createDataFrame(rows), outcomes).collect()}
+    assert got["winter"].cagr == pytest.approx(1.015 ** (365.25 / 2) - 1)
+    assert got["all"].cagr == pytest.approx(1.015 ** (365.25 / 367) - 1)
+    assert (got["all"].n_days, got["all"].hit_rate, got["all"].turnover, got["all"].max_drawdown) == (2, 1.0, 0.02, 0.0)
+
+
+def test_a_station_without_a_full_row_loses_its_streamed_forecast(spark, tmp_dir):
+    """The second batch takes back one of 30 made-up readings, so the longest window has a gap."""
+    from thermocast.operators.boosting import TreeModel
+    from thermocast.sources.tables import HOURLY_OBS_SCHEMA
+    from thermocast.streaming import incremental
+
+    def lines(series, count, landed, temperature="70.1"):
+        return [(series, f"2024-06-{10 + k // 24} {k % 24:02}:00:00-04:00", temperature, "50", "50.2", "0", "3", "70", "3", "a", landed) for k in range(count)]
+
+    zones = spark.createDataFrame([("s1", "America/New_York"), ("s2", "America/New_York")], "series_id string, timezone string")
+    handle = incremental.latest_forecast_handler(tmp_dir, zones, TreeModel([], None), "temperature_2m")
+    first, later = dt.datetime(2024, 6, 12), dt.datetime(2024, 6, 13)
+    found = []
+    for number, batch in enumerate([lines("s1", 30, first) + lines("s2", 31, first), lines("s1", 1, later, "")]):
+        handle(spark.createDataFrame(batch, HOURLY_OBS_SCHEMA), number)
+        found.append({r.series_id for r in incremental.read_latest_forecasts(spark, tmp_dir).collect()})
+    assert found == [{"s1", "s2"}, {"s2"}]

@@ -113,7 +113,9 @@ def backtest_from(positions: DataFrame, outcomes: DataFrame, capital: float = 10
         F.min("event_day").alias("first_day"), F.max("event_day").alias("last_day"),
         (F.sum("exposure") / F.lit(capital)).alias("turnover"), F.max("drawdown").alias("max_drawdown"),
         F.avg("exposure").alias("avg_exposure"))
-    years = F.greatest(F.datediff("last_day", "first_day") + 1, F.lit(1)) / F.lit(365.25)
+    # A season only lasts its own days; the time of the seasons between doesn't count.
+    span = F.when(F.col("scope") == "all", F.datediff("last_day", "first_day") + 1).otherwise(F.col("n_days"))
+    years = F.greatest(span, F.lit(1)) / F.lit(365.25)
     growth = (F.lit(capital) + F.col("pnl")) / F.lit(capital)
     cagr = F.when(growth > 0, F.pow(growth, 1 / years) - 1)
     sharpe = F.when(F.col("sd_ret") > 0, F.col("mean_ret") / F.col("sd_ret") * F.lit(math.sqrt(252)))
