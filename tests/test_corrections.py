@@ -118,3 +118,13 @@ def test_a_station_without_a_full_row_loses_its_streamed_forecast(spark, tmp_dir
         handle(spark.createDataFrame(batch, HOURLY_OBS_SCHEMA), number)
         found.append({r.series_id for r in incremental.read_latest_forecasts(spark, tmp_dir).collect()})
     assert found == [{"s1", "s2"}, {"s2"}]
+
+
+def test_a_zone_whose_weights_are_zero_has_no_index(spark, sf0001, tmp_dir):
+    from thermocast.plans import daily
+
+    for table in ("hourly_obs", "zones"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{tmp_dir}/{table}.parquet")
+    spark.read.parquet(f"{sf0001}/stations.parquet").withColumn("zone_weight", F.lit(0.0)).write.parquet(f"{tmp_dir}/stations.parquet")
+    rows = daily.zone_weather_index(spark, tmp_dir).collect()
+    assert rows and all((r.weight_sum, r.hdd_index, r.cdd_index, r.tavg_index) == (0, None, None, None) for r in rows)
