@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,14 +13,21 @@ from thermocast.llm.workspace import Workspace, read_table
 BLOCK_WORDS = 64
 #: Blocks that an output shard holds on average.
 SHARD_BLOCKS = 1 << 14
-#: Parts into which the documents of one source are dealt to find their positions.
-PARTS = 1024
+#: Words that a part holds on average. The documents of a source are dealt to parts and packed there.
+PART_WORDS = 1 << 16
 #: Slots that one row unfolds into.
 SLOTS = 4096
 #: Primes above any number of blocks: multiplying by one of them permutes the block numbers.
 PRIMES = (1_000_000_000_000_037, 1_000_000_000_000_000_003, 1_000_000_000_000_000_009, 2_305_843_009_213_693_951)
 
 
+class Mix(NamedTuple):
+    """``blocks`` is the mix itself, ``documents`` says where each document's words lie in it."""
+
+    blocks: DataFrame
+    documents: DataFrame
+
+
 def share_out(sources: DataFrame, repeats: int = 3) -> DataFrame:
     """Add ``target`` to ``sources`` (source, source_size, weight): shares of all words by weight.
 
@@ -43,16 +52,15 @@ def permuted(number: Column, count: Column, key: Column) -> Column:
     return F.pmod((product % count.cast("decimal(19,0)")).cast("long") + shift, count)
 
 
-def draw_blocks(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """(number, block, shard): one row for each block that the mix takes, repeats included.
+def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
+    """(number, slot, block, shard): one row for each block that the mix takes, repeats included.
 
     Each source has as many slots as its target needs. Slots fall into output shards at random, so
     a shard's counts by source are multinomial while the totals stay exact. The slots of a source
     run through its blocks in a pseudorandom order, then through all of them again in another.
     """
-    blocks = F.ceil(F.col("source_size") / block_words).cast("long")
     slots = F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")
-    sized = sources.where(F.col("source_size") > 0).withColumn("blocks", blocks).withColumn("slots", slots)
+    sized = sources.withColumn("slots", slots)
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS).cast("long")
     runs = (sized.where("slots > 0").select("number", "blocks", "slots", shards.alias("shards"))
             .withColumn("run", F.explode(F.sequence(F.lit(0), ((F.col("slots") - 1) / SLOTS).cast("long")))))
@@ -60,57 +68,92 @@ def draw_blocks(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     each = runs.repartition("number", "run").select(
         "number", "blocks", "shards", F.explode(F.sequence(low, F.least(low + SLOTS, F.col("slots")) - 1)).alias("slot"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
-    return each.select("number", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.struct(F.lit(seed), "number", turn)).alias("block"),
+    return each.select("number", "slot",
+                       permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.struct(F.lit(seed), "number", turn)).alias("block"),
                        F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), F.col("shards")).alias("shard"))
 
 
-def lay_out(rows: DataFrame, work: Workspace, block_words: int) -> DataFrame:
-    """Lay the words of each source end to end and cut them into blocks.
+def lay_out(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Deal the documents of each source to parts and lay the words of a part end to end.
 
-    One row for each document and block that it reaches into: ``first`` is the document's word
-    where the part begins, ``words`` its length. A document without words has one row without a
-    block. Positions are summed within parts of a source, then over the parts.
+    ``place`` is a document's rank in its part, ``start`` the number of words before it there.
     """
-    part = F.pmod(F.xxhash64("doc_id", "version"), F.lit(PARTS)).cast("int")
-    rows = rows.withColumn("part", part)
-    totals = rows.groupBy("number", "part").agg(F.sum("size").alias("total"))
-    over = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begins = work.save(totals.select("number", "part", F.coalesce(F.sum("total").over(over), F.lit(0)).alias("begin")), "begins")
+    part = F.pmod(F.xxhash64("doc_id", "version"), F.ceil(F.greatest("source_size", F.lit(1)) / PART_WORDS))
     inside = Window.partitionBy("number", "part").orderBy("doc_id", "version")
-    placed = (rows.withColumn("place", F.row_number().over(inside))
-              .withColumn("start", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-              .join(begins, ["number", "part"]).withColumn("start", F.col("start") + F.col("begin")))
-    reach = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))
-    parts = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, reach)))
-    low = F.greatest("start", F.col("block") * block_words)
-    high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    return parts.withColumn("first", low - F.col("start")).withColumn("words", high - low)
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
-    """The mix as parts of documents: one row for each document and block, with ``shards``.
-
-    ``weights`` has a ``weight`` for each ``source`` of ``docs``. Every word of the mix lies in a
-    row's ``words`` from ``first`` on, once for each entry of ``shards``, the output shards that take
-    the block; the array is null where none does. A document without words has one such row.
-    Rows carry ``doc_id``, ``number`` (of the source), ``part`` and ``place``, which together name a
-    row of ``docs``, and ``source``, ``size``, ``source_size`` and ``target``.
-
-    Null sources form one source, null texts have no words, and repeated rows are mixed each on
-    its own. The same rows and seed give the same mix.
+    dealt = (docs.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
+             .select("d.*", "number", "source_size", "target", part.alias("part")))
+    before = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    return dealt.withColumns({"place": F.row_number().over(inside), "start": before})
+
+
+def draw_by_part(documents: DataFrame, sources: DataFrame, work: Workspace, block_words: int, seed: int) -> DataFrame:
+    """(number, part, draws): for each block of a part in order, the ``shard`` and ``slot`` of every draw.
+
+    The blocks of a source are numbered through all its parts, and draws find theirs by that index.
+    """
+    sized = documents.groupBy("number", "part").agg(F.ceil(F.sum("size") / block_words).cast("long").alias("blocks")).where("blocks > 0")
+    over = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = work.save(sized.withColumn("begin", F.coalesce(F.sum("blocks").over(over), F.lit(0))), "parts")
+    drawn = draw_blocks(sources.join(parts.groupBy("number").agg(F.sum("blocks").alias("blocks")), "number"), seed)
+    end = F.col("begin") + F.col("blocks") - 1
+    draws = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("shard", "slot")))
+    each = (parts.select("number", "part", F.explode(F.sequence("begin", end)).alias("block"))
+            .join(drawn, ["number", "block"], "left").groupBy("number", "part", "block").agg(draws.alias("draws")))
+    return each.groupBy("number", "part").agg(F.array_sort(F.collect_list(F.struct("block", "draws")))["draws"].alias("draws"))
+
+
+def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Cut laid-out texts at the borders of blocks and put the pieces of each drawn block together in its shard."""
+    start, size = F.col("start"), F.col("size")
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    reach = F.sequence(F.floor(start / block_words), F.floor((start + size - 1) / block_words))
+
+    def piece(words: Column, block: Column) -> Column:
+        first = F.greatest(block * block_words - start, F.lit(0))
+        count = F.least(start + size, (block + 1) * block_words) - start - first
+        text = F.array_join(F.slice(words, (first + 1).cast("int"), count.cast("int")), "")
+        return F.struct(text.alias("text"), count.alias("words"), F.get("draws", block.cast("int")).alias("draws"))
+
+    # The outer array has one entry; it lets all pieces of a text share one list of words.
+    pieces = F.transform(F.array(words), lambda listed: F.transform(reach, lambda block: piece(listed, block)))[0]
+    cut = (texts.where("size > 0").join(draws, ["number", "part"])
+           .select("number", "source", "part", "place", "doc_id", F.explode(pieces).alias("piece")))
+    dealt = cut.select("number", "source", "part", "place", "doc_id", "piece.text", "piece.words", F.explode("piece.draws").alias("draw"))
+    found = F.array_sort(F.collect_list(F.struct("place", "doc_id", "words", "text")))
+    packed = (dealt.select("*", "draw.shard", "draw.slot").repartition("shard")
+              .groupBy("shard", "number", "slot", "source", "part").agg(found.alias("found")))
+    return packed.select("shard", F.xxhash64(F.lit(seed), "slot", "number").alias("position"), "source",
+                         F.array_join("found.text", "\n\n").alias("text"), F.col("found.doc_id").alias("doc_ids"),
+                         F.col("found.words").alias("words"), "number", "part", F.col("found.place").alias("places"))
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, block_words: int = BLOCK_WORDS, seed: int = 7) -> Mix:
+    """Mix the texts of ``docs`` by the ``weight`` that ``weights`` has for each ``source``.
+
+    ``blocks`` has a row for each block that the mix takes, as often as it takes it: its output
+    ``shard``, its ``position`` there (any order of numbers, so that sources alternate), ``source``, up to
+    ``block_words`` words of ``text`` with the white space after each, and the ``doc_ids`` they come from with
+    the number of ``words`` from each. An empty line parts documents within a block.
+
+    ``documents`` has a row for each row of ``docs``: ``doc_id``, ``source``, its ``size`` in words,
+    ``source_size`` and ``target``. ``number``, ``part`` and ``place`` name it in ``blocks``, where ``places``
+    stands beside ``doc_ids``.
+
+    Null sources form one source, null and empty texts have no words and are in no block, and
+    repeated rows are mixed each on its own. The same rows and seed give the same mix.
     """
     work = Workspace(docs.sparkSession, "mix")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sizes = work.save(docs.select("doc_id", "source", F.xxhash64(text).alias("version"),
-                                  F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")), "sizes")
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    texts = (docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+             .withColumns({"version": F.xxhash64("text"), "size": size}))
+    sizes = work.save(texts.drop("text"), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).alias("t")
     named = totals.join(weights.alias("w"), F.col("t.source").eqNullSafe(F.col("w.source"))).select("t.source", "source_size", "weight")
     numbered = named.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
     sources = work.save(share_out(numbered, repeats), "sources")
-    rows = (sizes.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-            .select("doc_id", "version", "size", "d.source", "number", "source_size", "target"))
-    drawn = work.save(draw_blocks(sources, block_words, seed).groupBy("number", "block").agg(F.collect_list("shard").alias("shards")), "drawn")
-    return lay_out(rows, work, block_words).join(drawn, ["number", "block"], "left")
+    documents = work.save(lay_out(sizes, sources), "documents")
+    draws = work.save(draw_by_part(documents, sources, work, block_words, seed), "draws")
+    return Mix(work.save(pack(lay_out(texts, sources), draws, block_words, seed), "blocks"), documents)
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -123,10 +166,11 @@ def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> DataF
 def mix_totals(docs: DataFrame) -> DataFrame:
     """Per document: its words, those of its source, the source's target, and how many the mix takes."""
     mixed = mix_sources(docs, cycled_weights(docs))
-    taken = F.sum(F.col("words") * F.coalesce(F.size("shards"), F.lit(0)))
-    return (mixed.groupBy("doc_id", "number", "part", "place", "size", "source", "source_size", "target")
-            .agg(F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken"))
+    home = ["number", "part", "place"]
+    taken = (mixed.blocks.select("number", "part", F.explode(F.arrays_zip(F.col("places").alias("place"), "words")).alias("of"))
+             .groupBy("number", "part", F.col("of.place").alias("place")).agg(F.sum("of.words").alias("taken")))
+    return (mixed.documents.join(taken, home, "left")
+            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
