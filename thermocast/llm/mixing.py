@@ -103,7 +103,10 @@ def draw_by_part(documents: DataFrame, sources: DataFrame, work: Workspace, bloc
 
 
 def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Cut laid-out texts at the borders of blocks and put the pieces of each drawn block together in its shard."""
+    """Cut laid-out texts at the borders of blocks and put the pieces of each drawn block together.
+
+    A block's pieces lie in one part, so they meet without another shuffle.
+    """
     start, size = F.col("start"), F.col("size")
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     reach = F.sequence(F.floor(start / block_words), F.floor((start + size - 1) / block_words))
@@ -120,8 +123,7 @@ def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> Dat
            .select("number", "source", "part", "place", "doc_id", F.explode(pieces).alias("piece")))
     dealt = cut.select("number", "source", "part", "place", "doc_id", "piece.text", "piece.words", F.explode("piece.draws").alias("draw"))
     found = F.array_sort(F.collect_list(F.struct("place", "doc_id", "words", "text")))
-    packed = (dealt.select("*", "draw.shard", "draw.slot").repartition("shard")
-              .groupBy("shard", "number", "slot", "source", "part").agg(found.alias("found")))
+    packed = dealt.select("*", "draw.shard", "draw.slot").groupBy("number", "part", "shard", "slot", "source").agg(found.alias("found"))
     return packed.select("shard", F.xxhash64(F.lit(seed), "slot", "number").alias("position"), "source",
                          F.array_join("found.text", "\n\n").alias("text"), F.col("found.doc_id").alias("doc_ids"),
                          F.col("found.words").alias("words"), "number", "part", F.col("found.place").alias("places"))
@@ -133,7 +135,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, block_wor
     ``blocks`` has a row for each block that the mix takes, as often as it takes it: its output
     ``shard``, its ``position`` there (any order of numbers, so that sources alternate), ``source``, up to
     ``block_words`` words of ``text`` with the white space after each, and the ``doc_ids`` they come from with
-    the number of ``words`` from each. An empty line parts documents within a block.
+    the number of ``words`` from each. An empty line parts documents within a block. Repartition by
+    ``shard`` to write each shard's blocks together.
 
     ``documents`` has a row for each row of ``docs``: ``doc_id``, ``source``, its ``size`` in words,
     ``source_size`` and ``target``. ``number``, ``part`` and ``place`` name it in ``blocks``, where ``places``
@@ -153,7 +156,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, block_wor
     sources = work.save(share_out(numbered, repeats), "sources")
     documents = work.save(lay_out(sizes, sources), "documents")
     draws = work.save(draw_by_part(documents, sources, work, block_words, seed), "draws")
-    return Mix(work.save(pack(lay_out(texts, sources), draws, block_words, seed), "blocks"), documents)
+    return Mix(pack(lay_out(texts, sources), draws, block_words, seed), documents)
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -164,10 +167,11 @@ def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> DataF
 
 
 def mix_totals(docs: DataFrame) -> DataFrame:
-    """Per document: its words, those of its source, the source's target, and how many the mix takes."""
+    """Per document: its words, those of its source, the source's target, and how many the written mix takes."""
     mixed = mix_sources(docs, cycled_weights(docs))
+    blocks = Workspace(docs.sparkSession, "mixed").save(mixed.blocks, "blocks")
     home = ["number", "part", "place"]
-    taken = (mixed.blocks.select("number", "part", F.explode(F.arrays_zip(F.col("places").alias("place"), "words")).alias("of"))
+    taken = (blocks.select("number", "part", F.explode(F.arrays_zip(F.col("places").alias("place"), "words")).alias("of"))
              .groupBy("number", "part", F.col("of.place").alias("place")).agg(F.sum("of.words").alias("taken")))
     return (mixed.documents.join(taken, home, "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
