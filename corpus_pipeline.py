@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: blocks of text by output shard and position there, with the documents they come from."""
     blocks = mixing.mix_sources(docs, mixing.cycled_weights(docs)).blocks
-    return blocks.select("shard", "position", "source", "text", "doc_ids", "words")
+    return blocks.select("shard", "position", "source", "text", "doc_ids", "words").repartition("shard")
 
 
 STAGES = [
