@@ -16,6 +16,8 @@ from thermocast.llm.workspace import packed, read_table, unpacked
 
 #: Pieces whose counts a worker remembers at a time.
 REMEMBERED = 400_000
+#: Longer pieces, as in texts without spaces, are counted anew each time, which bounds the memory.
+LONGEST_REMEMBERED = 64
 #: A space before anything but white space always begins a new pre-token.
 BREAK = re.compile(r" (?=\S)")
 
@@ -40,7 +42,8 @@ class TokenCounts(dict):
         words = [word for word, _ in self.split(piece)]
         rest = [word for word in words if word not in self.whole]
         found = len(words) - len(rest) + sum(len(self.merge(word)) for word in rest)
-        self[piece] = found
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = found
         return found
 
     def count(self, text: str) -> int:
