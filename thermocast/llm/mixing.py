@@ -74,22 +74,18 @@ def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
 
 
 def lay_out(docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Deal the documents of each source to parts and lay the words of a part end to end.
-
-    ``place`` is a document's rank in its part, ``start`` the number of words before it there.
-    """
+    """Deal the documents of each source to parts; ``place`` is a document's rank in its part, from 1."""
     part = F.pmod(F.xxhash64("doc_id", "version"), F.ceil(F.greatest("source_size", F.lit(1)) / PART_WORDS))
-    inside = Window.partitionBy("number", "part").orderBy("doc_id", "version")
     dealt = (docs.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
              .select("d.*", "number", "source_size", "target", part.alias("part")))
-    before = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    return dealt.withColumns({"place": F.row_number().over(inside), "start": before})
+    return dealt.withColumn("place", F.row_number().over(Window.partitionBy("number", "part").orderBy("doc_id", "version")))
 
 
 def draw_by_part(documents: DataFrame, sources: DataFrame, work: Workspace, block_words: int, seed: int) -> DataFrame:
-    """(number, part, draws): for each block of a part in order, the ``shard`` and ``slot`` of every draw.
+    """(number, part, sizes, draws): a part's documents in order, and for each of its blocks every draw.
 
-    The blocks of a source are numbered through all its parts, and draws find theirs by that index.
+    ``draws`` holds the ``shard`` and ``slot`` of each. The blocks of a source are numbered through all
+    its parts, and draws find theirs by that index.
     """
     sized = documents.groupBy("number", "part").agg(F.ceil(F.sum("size") / block_words).cast("long").alias("blocks")).where("blocks > 0")
     over = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,13 +95,16 @@ def draw_by_part(documents: DataFrame, sources: DataFrame, work: Workspace, bloc
     draws = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("shard", "slot")))
     each = (parts.select("number", "part", F.explode(F.sequence("begin", end)).alias("block"))
             .join(drawn, ["number", "block"], "left").groupBy("number", "part", "block").agg(draws.alias("draws")))
-    return each.groupBy("number", "part").agg(F.array_sort(F.collect_list(F.struct("block", "draws")))["draws"].alias("draws"))
+    sizes = documents.groupBy("number", "part").agg(F.array_sort(F.collect_list(F.struct("place", "start", "size"))).alias("sizes"))
+    return sizes.join(each.groupBy("number", "part").agg(F.array_sort(F.collect_list(F.struct("block", "draws")))["draws"].alias("draws")),
+                      ["number", "part"])
 
 
 def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut laid-out texts at the borders of blocks and put the pieces of each drawn block together.
 
-    A block's pieces lie in one part, so they meet without another shuffle.
+    A block's pieces lie in one part, so they meet without another shuffle. ``draws`` tells how many words a
+    text has and how many lie before it in its part, so words are matched only once here.
     """
     start, size = F.col("start"), F.col("size")
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
@@ -119,7 +118,8 @@ def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> Dat
 
     # The outer array has one entry; it lets all pieces of a text share one list of words.
     pieces = F.transform(F.array(words), lambda listed: F.transform(reach, lambda block: piece(listed, block)))[0]
-    cut = (texts.where("size > 0").join(draws, ["number", "part"])
+    known = F.get("sizes", F.col("place") - 1)
+    cut = (texts.join(draws, ["number", "part"]).withColumns({"start": known["start"], "size": known["size"]})
            .select("number", "source", "part", "place", "doc_id", F.explode(pieces).alias("piece")))
     dealt = cut.select("number", "source", "part", "place", "doc_id", "piece.text", "piece.words", F.explode("piece.draws").alias("draw"))
     found = F.array_sort(F.collect_list(F.struct("place", "doc_id", "words", "text")))
@@ -140,23 +140,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, block_wor
 
     ``documents`` has a row for each row of ``docs``: ``doc_id``, ``source``, its ``size`` in words,
     ``source_size`` and ``target``. ``number``, ``part`` and ``place`` name it in ``blocks``, where ``places``
-    stands beside ``doc_ids``.
+    stands beside ``doc_ids``; documents without words have no ``part`` and ``place``.
 
     Null sources form one source, null and empty texts have no words and are in no block, and
     repeated rows are mixed each on its own. The same rows and seed give the same mix.
     """
     work = Workspace(docs.sparkSession, "mix")
+    texts = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    texts = (docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
-             .withColumns({"version": F.xxhash64("text"), "size": size}))
-    sizes = work.save(texts.drop("text"), "sizes")
+    sizes = work.save(texts.select("doc_id", "source", "version", size.alias("size")), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).alias("t")
     named = totals.join(weights.alias("w"), F.col("t.source").eqNullSafe(F.col("w.source"))).select("t.source", "source_size", "weight")
     numbered = named.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
     sources = work.save(share_out(numbered, repeats), "sources")
-    documents = work.save(lay_out(sizes, sources), "documents")
-    draws = work.save(draw_by_part(documents, sources, work, block_words, seed), "draws")
-    return Mix(pack(lay_out(texts, sources), draws, block_words, seed), documents)
+    before = Window.partitionBy("number", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    laid = work.save(lay_out(sizes.where("size > 0"), sources).withColumn("start", F.sum("size").over(before) - F.col("size")), "laid")
+    draws = work.save(draw_by_part(laid, sources, work, block_words, seed), "draws")
+    wordless = (sizes.where("size = 0").alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
+                .select("d.*", "number", "source_size", "target"))
+    worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return Mix(pack(lay_out(worded, sources), draws, block_words, seed), laid.unionByName(wordless, allowMissingColumns=True))
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
