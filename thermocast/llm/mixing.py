@@ -104,7 +104,8 @@ def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> Dat
     """Cut laid-out texts at the borders of blocks and put the pieces of each drawn block together.
 
     A block's pieces lie in one part, so they meet without another shuffle. ``draws`` tells how many words a
-    text has and how many lie before it in its part, so words are matched only once here.
+    text has and how many lie before it in its part, so words are matched only once here. It grows with the
+    texts, so it is merged with them, in the order that they already have.
     """
     start, size = F.col("start"), F.col("size")
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
@@ -119,7 +120,7 @@ def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> Dat
     # The outer array has one entry; it lets all pieces of a text share one list of words.
     pieces = F.transform(F.array(words), lambda listed: F.transform(reach, lambda block: piece(listed, block)))[0]
     known = F.get("sizes", F.col("place") - 1)
-    cut = (texts.join(draws, ["number", "part"]).withColumns({"start": known["start"], "size": known["size"]})
+    cut = (texts.join(draws.hint("merge"), ["number", "part"]).withColumns({"start": known["start"], "size": known["size"]})
            .select("number", "source", "part", "place", "doc_id", F.explode(pieces).alias("piece")))
     dealt = cut.select("number", "source", "part", "place", "doc_id", "piece.text", "piece.words", F.explode("piece.draws").alias("draw"))
     found = F.array_sort(F.collect_list(F.struct("place", "doc_id", "words", "text")))
