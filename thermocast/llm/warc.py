@@ -230,8 +230,8 @@ def header_value(head: dict, column: str) -> str | None:
 class WarcReader(DataSourceReader):
     """Plans files into partitions and reads them record by record."""
 
-    def __init__(self, path: str, payload: str):
-        self.path, self.payload, self.conditions = path, payload, []
+    def __init__(self, path: str, payload: str, conditions: list[Filter]):
+        self.path, self.payload, self.conditions = path, payload, conditions
 
     def partitions(self) -> list[Files]:
         store, folder = fs.FileSystem.from_uri(self.path)
@@ -300,7 +300,10 @@ class FilteringWarcReader(WarcReader):
 
 
 class WarcSource(DataSource):
-    """``format("warc")``: options ``path``; ``payload`` (pass, check or skip); ``pushdown`` (true or false)."""
+    """``format("warc")``: options ``path``; ``payload`` (pass, check or skip); ``pushdown`` (true or false).
+
+    ``only`` and ``prefixes`` hold JSON objects from header columns to wanted values and to wanted beginnings.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -311,7 +314,11 @@ class WarcSource(DataSource):
 
     def reader(self, schema) -> WarcReader:
         kind = FilteringWarcReader if self.options.get("pushdown") == "true" else WarcReader
-        return kind(self.options["path"], self.options.get("payload", "pass"))
+        values, beginnings = (json.loads(self.options.get(name, "{}")) for name in ("only", "prefixes"))
+        if unknown := (values.keys() | beginnings.keys()) - HEADERS.keys():
+            raise ValueError(f"no header column is named {', '.join(sorted(unknown))}")
+        conditions = [In((c,), tuple(v)) for c, v in values.items()] + [StringStartsWith((c,), v) for c, v in beginnings.items()]
+        return kind(self.options["path"], self.options.get("payload", "pass"), conditions)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         return WarcWriter(self.options["path"])
@@ -323,16 +330,19 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_archives(spark: SparkSession, path: str, payload: str = "pass") -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payload: str = "pass", only: dict[str, list[str]] | None = None,
+                  prefixes: dict[str, str] | None = None) -> DataFrame:
     """The records below ``path``, a folder or file of any store that Arrow can open.
 
-    ``payload`` is ``pass``, ``check`` (compare its digest, return null) or ``skip``. Conditions on
-    header columns reach the reader if ``spark.sql.python.filterPushdown.enabled`` is on. A record
+    ``payload`` is ``pass``, ``check`` (compare its digest, return null) or ``skip``. ``only`` names the
+    wanted values of header columns, such as ``{"record_type": ["response"]}``, and ``prefixes`` how their
+    values begin; blocks of other records are skipped undecoded. Other conditions on header columns reach the reader if ``spark.sql.python.filterPushdown.enabled`` is on. A record
     without a header has null in its column; a folder without archives gives no rows.
     """
     register(spark)
     pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
-    return spark.read.format("warc").option("payload", payload).option("pushdown", pushdown).load(path)
+    return (spark.read.format("warc").option("payload", payload).option("pushdown", pushdown)
+            .option("only", json.dumps(only or {})).option("prefixes", json.dumps(prefixes or {})).load(path))
 
 
 def write_archives(records: DataFrame, path: str) -> None:
@@ -367,7 +377,6 @@ def page_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and tell how each page is held there."""
     work = Workspace(spark, "warc")
     write_archives(page_records(read_table(spark, data_dir, "pages"), work), f"{work.root}/archives")
-    records = read_archives(spark, f"{work.root}/archives", payload="check")
+    records = read_archives(spark, f"{work.root}/archives", payload="check", only={"record_type": ["response", "revisit"]})
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
-    return (records.where(F.col("record_type").isin("response", "revisit"))
-            .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")))
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
