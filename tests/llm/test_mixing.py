@@ -1,5 +1,6 @@
 """The mix as written: its words are recounted from the text of its blocks."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -50,3 +51,14 @@ def test_rows_that_are_equal_are_mixed_each_on_its_own(spark):
     rows = mixing.mix_totals(docs.withColumn("weight", F.lit(0))).collect()
     assert sorted((r["size"], r["source_size"]) for r in rows) == [(1, 1), (3, 9), (3, 9), (3, 9)]
     assert sum(r["taken"] for r in rows if r["source"] == "a") == 9
+
+
+def test_blocks_and_draws_are_never_broadcast(spark):
+    """There are as many of them as the texts fill, though they unfold from few rows."""
+    documents = spark.createDataFrame([(1, 0, 1, 0, 5000), (1, 1, 1, 0, 3000)], "number int, part long, place int, start long, size long")
+    sources = spark.createDataFrame([(1, 8000, 16000.0)], "number int, source_size long, target double")
+    drawn = mixing.draw_by_part(documents, sources, mixing.Workspace(spark, "mix"), 64, 7)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"BroadcastHashJoin \[[^]]*(block|part)#", plan)
+    assert sum(len(draws) for row in drawn.collect() for draws in row.draws) == 252

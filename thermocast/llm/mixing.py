@@ -94,10 +94,10 @@ def draw_by_part(documents: DataFrame, sources: DataFrame, work: Workspace, bloc
     end = F.col("begin") + F.col("blocks") - 1
     draws = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("shard", "slot")))
     each = (parts.select("number", "part", F.explode(F.sequence("begin", end)).alias("block"))
-            .join(drawn, ["number", "block"], "left").groupBy("number", "part", "block").agg(draws.alias("draws")))
+            .join(drawn.hint("merge"), ["number", "block"], "left").groupBy("number", "part", "block").agg(draws.alias("draws")))
     sizes = documents.groupBy("number", "part").agg(F.array_sort(F.collect_list(F.struct("place", "start", "size"))).alias("sizes"))
-    return sizes.join(each.groupBy("number", "part").agg(F.array_sort(F.collect_list(F.struct("block", "draws")))["draws"].alias("draws")),
-                      ["number", "part"])
+    listed = each.groupBy("number", "part").agg(F.array_sort(F.collect_list(F.struct("block", "draws")))["draws"].alias("draws"))
+    return sizes.join(listed.hint("merge"), ["number", "part"])
 
 
 def pack(texts: DataFrame, draws: DataFrame, block_words: int, seed: int) -> DataFrame:
