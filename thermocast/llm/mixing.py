@@ -177,7 +177,7 @@ def mix_totals(docs: DataFrame) -> DataFrame:
     home = ["number", "part", "place"]
     taken = (blocks.select("number", "part", F.explode(F.arrays_zip(F.col("places").alias("place"), "words")).alias("of"))
              .groupBy("number", "part", F.col("of.place").alias("place")).agg(F.sum("of.words").alias("taken")))
-    return (mixed.documents.join(taken, home, "left")
+    return (mixed.documents.join(taken.hint("merge"), home, "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
