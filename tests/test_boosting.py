@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from thermocast.operators.boosting import DAILY, FOREST, HOURLY, fit_boosted, fit_forest, forest_percentiles, walk_forward
+from thermocast.operators.boosting import DAILY, FOREST, HOURLY, _fit, fit_boosted, fit_forest, forest_percentiles, walk_forward
 from thermocast.plans import daily_models, decisions, hourly_models, markets
 from thermocast.sources import models
 
@@ -180,3 +180,16 @@ def test_hourly_model_jobs(spark, sf0001):
     grid = {"trees": [1, 3], "depth": [1, 2], "rate": [0.5], "rows": [1.0], "features": [1.0]}
     ranked = hourly_models.grid_search(spark, sf0001, k=2, grid=grid).orderBy("combo_id").collect()
     assert len({r.cv_mae_mean for r in ranked}) == 4 and sorted(r["rank"] for r in ranked) == [1, 2, 3, 4]
+
+
+def test_a_fit_keeps_no_second_copy_of_its_rows(spark):
+    seen = []
+
+    class Regressor:
+        def fit(self, rows):
+            seen.append((spark.sparkContext._jsc.getPersistentRDDs().size(), rows.rdd.getNumPartitions(), rows.count()))
+
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = spark.range(250_000).select(F.col("id").cast("double").alias("a"), (F.col("id") % 7).alias("label"))
+    _fit(rows, ["a"], "label", Regressor())
+    assert seen == [(kept, 3, 250_000)]
