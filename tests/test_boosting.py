@@ -1,11 +1,12 @@
 """Tree models against plain expectations, the model store, and the model jobs with few trees."""
 
 from datetime import timedelta
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from thermocast.operators.boosting import DAILY, FOREST, HOURLY, _fit, fit_boosted, fit_forest, forest_percentiles, walk_forward
+from thermocast.operators.boosting import DAILY, FOREST, HOURLY, TreeModel, _fit, fit_boosted, fit_forest, forest_percentiles, walk_forward
 from thermocast.plans import daily_models, decisions, hourly_models, markets
 from thermocast.sources import models
 
@@ -87,6 +88,17 @@ def test_versions_change_with_their_input_only_when_trained(spark, rows, tmp_dir
         models.load_model(spark, f"{home}/1", f"{tmp_dir}/other")
 
 
+def test_two_models_for_each_core_are_trained_at_once(spark, tmp_dir):
+    n = 2 * spark.sparkContext.defaultParallelism
+    together = Barrier(n, timeout=60)
+
+    def fit():
+        together.wait()
+        return TreeModel(["a"], None)
+
+    assert len(models.train_all(spark, "one", {k: (f"{tmp_dir}/{k}", fit) for k in range(n)})) == n
+
+
 def test_new_files_change_no_forecast(spark, sf0001, tmp_dir):
     """Scoring keeps the version in use when lines land after training; training makes a new one."""
     import os
