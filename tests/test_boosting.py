@@ -205,3 +205,36 @@ def test_a_fit_keeps_no_second_copy_of_its_rows(spark):
     rows = spark.range(250_000).select(F.col("id").cast("double").alias("a"), (F.col("id") % 7).alias("label"))
     _fit(rows, ["a"], "label", Regressor())
     assert seen == [(kept, 3, 250_000)]
+
+
+def test_a_fit_deals_its_rows_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        seen.add(1)
+        return float(value)
+
+    rows = spark.range(500).select(counted("id").alias("a"), (F.col("id") % 7).alias("label"))
+    fit_boosted(rows, ["a"], "label", FEW, 500)
+    assert seen.value == 500
+
+
+def kept_columns(df):
+    """The number of columns of each stored table that ``df`` reads."""
+    leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+    found = [leaves.apply(i) for i in range(leaves.size())]
+    return [leaf.output().size() for leaf in found if leaf.nodeName() == "InMemoryRelation"]
+
+
+def test_training_keeps_readings_and_not_their_features(spark, sf0001, monkeypatch):
+    fits = []
+
+    def fit(rows, names, label, settings, count=None):
+        fits.append((kept_columns(rows), count == rows.count()))
+        return fit_boosted(rows, names, label, settings, count)
+
+    monkeypatch.setattr(hourly_models, "fit_boosted", fit)
+    hourly_models.train_evaluate(spark, sf0001, settings=HOURLY.with_(trees=1, depth=1))
+    (kept, counted), = fits
+    assert kept and max(kept) <= 9 and counted
