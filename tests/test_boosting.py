@@ -238,3 +238,17 @@ def test_training_keeps_readings_and_not_their_features(spark, sf0001, monkeypat
     hourly_models.train_evaluate(spark, sf0001, settings=HOURLY.with_(trees=1, depth=1))
     (kept, counted), = fits
     assert kept and max(kept) <= 9 and counted
+
+
+def test_scoring_counts_days_without_building_features(spark, sf0001, monkeypatch):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    split, counted = hourly_models.day_split, []
+
+    def recorded(days, *args, **named):
+        counted.append(plan(days))
+        return split(days, *args, **named)
+
+    monkeypatch.setattr(hourly_models, "day_split", recorded)
+    monkeypatch.setattr(hourly_models, "stored_model", lambda *args, **named: TreeModel([], None))
+    scored = hourly_models.batch_score(spark, sf0001)
+    assert "InArrow" in plan(scored) and len(counted) == 1 and "InArrow" not in counted[0]
