@@ -252,3 +252,21 @@ def test_scoring_counts_days_without_building_features(spark, sf0001, monkeypatc
     monkeypatch.setattr(hourly_models, "stored_model", lambda *args, **named: TreeModel([], None))
     scored = hourly_models.batch_score(spark, sf0001)
     assert "InArrow" in plan(scored) and len(counted) == 1 and "InArrow" not in counted[0]
+
+
+def test_a_backtest_keeps_readings_only_and_large_fits_run_alone(spark, sf0001, monkeypatch):
+    kept, running, most = [], [], []
+
+    def fit(rows, names, label, settings, count=None):
+        running.append(count)
+        most.append(len(running))
+        kept.extend(kept_columns(rows))
+        assert rows.count() == count
+        model = fit_boosted(rows, names, label, settings, count)
+        running.remove(count)
+        return model
+
+    monkeypatch.setattr(hourly_models, "fit_boosted", fit)
+    monkeypatch.setattr(hourly_models, "PARTITION_ROWS", 1)
+    folds = hourly_models.rolling_backtest(spark, sf0001, settings=HOURLY.with_(trees=1, depth=3))
+    assert kept and max(kept) <= 9 and most == [1] * 4 and folds.count() == 4
